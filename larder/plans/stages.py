@@ -32,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from larder.operators.prepare import with_row_id
 from larder.plans import segmentation as seg
 from larder.sources import export_csv
-from larder.sources.tables import overwrite
+from larder.sources.tables import normalized, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +87,8 @@ def run_stage(spark: SparkSession, name: str, source: str, target: str,
     while planning (empty input, infinite features, a target equal to the
     source).
     """
+    if normalized(source) == normalized(target):
+        raise ValueError(f"refusing to run stage {name!r}: its target {target!r} is its source")
     fn = stage_functions(feature_cols)[name]
     out = fn(spark.read.parquet(source))
     overwrite(out, target, distribute_by=None if name == "ingest" else "id")

@@ -13,6 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def normalized(path: str) -> str:
+    """A path in a comparable form (scheme-less local paths made absolute)."""
+    return _norm(path)
+
+
 def _norm(path: str) -> str:
     p = path.rstrip("/")
     if p.startswith("file:"):
