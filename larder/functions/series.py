@@ -40,7 +40,7 @@ def series_entries(
         _entry("pod", F.col(pod)),
         _entry("container", F.col(container)),
     )
-    return F.array_sort(F.concat(fixed, F.map_entries(extra)))
+    return F.sort_array(F.concat(fixed, F.map_entries(extra)))
 
 
 def series_text(
@@ -61,4 +61,4 @@ def series_text(
 
 def sorted_label_entries(labels: str = "labels") -> Column:
     """The whole label map as a sorted entry array, usable as a grouping key."""
-    return F.array_sort(F.map_entries(F.col(labels)))
+    return F.sort_array(F.map_entries(F.col(labels)))

@@ -59,21 +59,30 @@ class LloydResult:
     trace: list[LloydIteration] = field(default_factory=list)
 
 
-def _cluster_sums(df: DataFrame, centres: Sequence[Sequence[float]], features: str, width: int):
-    near = nearest_centre(features, centres)
-    assigned = df.select(near["prediction"].alias("p"), near["distance"].alias("d"),
-                         *[element(features, i).alias(f"x{i}") for i in range(width)])
+def _cluster_sums(df: DataFrame, centres: Sequence[Sequence[float]], width: int) -> dict[int, dict]:
+    """Rows, cost and coordinate means of the rows nearest each centre.
+
+    One aggregate grouped by the nearest centre over the cached coordinate
+    columns; partial aggregation leaves at most k rows per task to shuffle.
+    """
+    cols = [F.col(f"x{i}") for i in range(width)]
+    near = nearest_centre(F.array(*cols), centres)
+    assigned = df.select(near["prediction"].alias("p"), near["distance"].alias("d"), *cols)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("d").alias("cost")]
-    aggs += [F.avg(f"x{i}").alias(f"m{i}") for i in range(width)]
-    return {r["p"]: r for r in assigned.groupBy("p").agg(*aggs).collect()}
+    aggs += [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
+    out = {}
+    for r in assigned.groupBy("p").agg(*aggs).collect():
+        n = int(r["n"])
+        out[int(r["p"])] = {"n": n, "cost": float(r["cost"]), "mean": [float(r[f"s{i}"]) / n for i in range(width)]}
+    return out
 
 
 def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
           features: str = "features", tol: float | None = None) -> LloydResult:
     """Run Lloyd's algorithm from ``initial`` centres.
 
-    Each iteration is one aggregate grouped by the nearest centre, with partial
-    aggregation before the shuffle, so at most ``k`` rows cross it per task.
+    Each iteration is one aggregate grouped by the nearest centre over the
+    cached coordinates, so only O(k x d) numbers per task cross the network.
     A centre without rows stays where it is.  With ``tol`` set, iteration stops
     once no centre moves more than ``tol``.  The input is persisted for the
     duration and released afterwards.
@@ -83,10 +92,11 @@ def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
         raise ValueError("no initial centres: the input has no rows")
     width = len(centres[0])
     trace = [LloydIteration(0, [list(c) for c in centres])]
-    data = df.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(*[element(features, i).alias(f"x{i}") for i in range(width)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         for it in range(1, iterations + 1):
-            sums = _cluster_sums(data, centres, features, width)
+            sums = _cluster_sums(data, centres, width)
             new = []
             rows, cost = [], []
             for j, c in enumerate(centres):
@@ -96,9 +106,9 @@ def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
                     rows.append(0)
                     cost.append(0.0)
                 else:
-                    new.append([float(r[f"m{i}"]) for i in range(width)])
-                    rows.append(int(r["n"]))
-                    cost.append(float(r["cost"]))
+                    new.append(r["mean"])
+                    rows.append(r["n"])
+                    cost.append(r["cost"])
             shift = max(sum((a - b) ** 2 for a, b in zip(c0, c1)) ** 0.5 for c0, c1 in zip(centres, new))
             centres = new
             trace.append(LloydIteration(it, [list(c) for c in centres], rows, cost))
@@ -133,12 +143,6 @@ def fit_kmeans(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20, to
         vec.unpersist()
 
 
-def refine(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features",
-           max_iter: int = 20) -> LloydResult:
-    """Lloyd steps from fitted centres until no centre moves (exact convergence)."""
-    return lloyd(df, centres, max_iter, features=features, tol=0.0)
-
-
 # --- silhouette -----------------------------------------------------------------
 
 

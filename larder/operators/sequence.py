@@ -55,9 +55,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts_us: str = "ts_us",
 
     tails = data.groupBy(*part).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_tail"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = tails.select(*part, F.lag("_tail").over(wb).alias("_carry"))
+    carry = tails.select(*[F.col(c).alias(f"_c_{c}") for c in part], F.lag("_tail").over(wb).alias("_carry"))
 
-    joined = local.join(carry, on=part, how="left")
+    # Null-safe equality keeps the optimizer from adding a not-null filter to
+    # the carry side only; both sides then share one scan and one shuffle.
+    on = [local[c].eqNullSafe(carry[f"_c_{c}"]) for c in part]
+    joined = local.join(carry, on=on, how="left")
     first_in_bucket = F.col(f"_l_{ts_us}").isNull()
     out = joined.select(
         *[F.col(c) for c in data.columns],

@@ -15,6 +15,7 @@ from larder.functions.timegrid import DAY_US, MINUTE_US, SECOND_US, from_micros,
 from larder.functions.values import present
 from larder.operators import relabel, store
 from larder.operators import samples as S
+from larder.operators.prepare import spread
 from larder.session import fresh_path, read_table
 
 # Dashboard time range (start, end] and the retention setting of the store.
@@ -30,7 +31,7 @@ MAIN = "main"
 
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "metric_samples")
+    return spread(read_table(spark, tables_dir, "metric_samples"))
 
 
 def _range():

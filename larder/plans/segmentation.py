@@ -120,10 +120,9 @@ def cluster(features: DataFrame, k: int = K, seed: int = 42, max_iter: int = 20,
     """Fit K-Means (k-means|| start, seeded) and label every row.
 
     The features are cached for the fit, the row count is logged, and the
-    silhouette of the labelling is computed as a side output.  MLlib's
-    labels are the nearest of its final centres; a few Lloyd steps then move
-    centres to the means of their rows, so that the published labelling is a
-    converged one.
+    silhouette of the labelling is computed as a side output.  Each row is
+    labelled with the nearest of the fitted centres (ties to the lower
+    index).
     """
     data = features.select("id", column).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -132,14 +131,13 @@ def cluster(features: DataFrame, k: int = K, seed: int = 42, max_iter: int = 20,
         if rows == 0:
             raise ValueError("no feature rows to cluster")
         fit = clustering.fit_kmeans(data, k=k, seed=seed, max_iter=max_iter, tol=tol, features=column)
-        refined = clustering.refine(data, fit.centres, features=column, max_iter=max_iter)
-        centres = refined.centres
+        centres = fit.centres
         labelled = clustering.assign(data, centres, features=column)
         width = len(centres[0])
         score, _ = clustering.silhouette(labelled, width, features=column)
         log.info("silhouette of %d segments: %s", len(centres), score)
         predictions = labelled.select("id", F.col("prediction").cast("int"))
-        return ClusterResult(predictions, centres, rows, score, fit.iterations + len(refined.trace) - 1)
+        return ClusterResult(predictions, centres, rows, score, fit.iterations)
     finally:
         data.unpersist()
 
