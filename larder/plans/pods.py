@@ -105,6 +105,26 @@ def approx_memory_quantiles_per_step(spark: SparkSession, tables_dir: str) -> Da
     return per_step.select("step", F.inline(F.array(*structs)))
 
 
+def memory_request_fit(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
+    """Per workflow step: the memory request against the ``q`` quantile of its pods' peaks.
+
+    ``request_bytes`` is the largest request among the step's pods,
+    ``quantile_peak_bytes`` the ``q`` quantile of their peak memory (0.1%
+    rank error), and ``pods_over_request`` the pods whose peak exceeded their
+    own request, to show where requests are set too low for the scheduler.
+    """
+    pods = _step_pods(spark, tables_dir).select(*POD_KEY, "step", "memory_request_bytes")
+    mem = monitoring.peak_memory(spark, tables_dir).select(*POD_KEY, "peak_bytes")
+    joined = pods.join(mem, POD_KEY, "inner")
+    over = F.col("memory_request_bytes").isNotNull() & (F.col("peak_bytes") > F.col("memory_request_bytes"))
+    return joined.groupBy("step").agg(
+        F.count(F.lit(1)).alias("pods"),
+        F.max("memory_request_bytes").alias("request_bytes"),
+        F.percentile_approx("peak_bytes", F.lit(q), 10_000).alias("quantile_peak_bytes"),
+        F.count_if(over).alias("pods_over_request"),
+    )
+
+
 def pods_without_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pods reporting samples that have no row in the pod table.
 

@@ -8,7 +8,7 @@ wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.values import all_present
@@ -187,6 +187,21 @@ def publish_product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def segment_nutriscore_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the Nutri-Score grades of each segment's products are spread.
+
+    Labels come from the lowest-id Lloyd run, computed in place on every
+    complete row; the per-segment shares are a window over the small
+    (segment, grade) table.
+    """
+    feats, model = _lowest_id_model(spark, tables_dir)
+    labelled = seg.label_all_rows(_products(spark, tables_dir), feats.stats, model.centres,
+                                  keep=("nutriscore_grade",)).where(F.col("prediction").isNotNull())
+    counts = labelled.groupBy("prediction", "nutriscore_grade").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("prediction"))
+    return counts.select("prediction", "nutriscore_grade", "rows", (F.col("rows") / total).alias("share"))
+
+
 # --- product reports -------------------------------------------------------------
 
 

@@ -219,3 +219,17 @@ def test_infer_export_schema_matches_a_python_inference(spark, sf001):
     for i, r in enumerate(got):
         column = [row[i] if i < len(row) else "" for row in rows]
         assert r.inferred_type == _python_type(column), r.column_name
+
+
+def test_memory_request_fit_counts_and_quantile(spark, sf001):
+    got = {r.step: r for r in pods.memory_request_fit(spark, sf001).collect()}
+    peaks = monitoring.peak_memory(spark, sf001).toPandas()
+    runs = spark.read.parquet(os.path.join(sf001, "pod_runs.parquet")).where("kind = 'workflow-step'").toPandas()
+    joined = runs.merge(peaks, on=["namespace", "pod"])
+    assert set(got) == set(joined.step)
+    for step, g in joined.groupby("step"):
+        r = got[step]
+        assert r.pods == len(g)
+        assert r.request_bytes == g.memory_request_bytes.max()
+        assert r.pods_over_request == int((g.peak_bytes > g.memory_request_bytes).sum())
+        assert _rank_ok(g.peak_bytes.to_numpy(), r.quantile_peak_bytes, 0.95, 0.001)
