@@ -61,11 +61,11 @@ def keyed(df: DataFrame, valid_only: bool = True) -> DataFrame:
 def dedupe_latest_value(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``(keys, ts_us)`` holding the largest value.
 
-    The input is partitioned by ``(series, _bucket)`` first so that this
-    aggregate and a following ``with_previous`` share one shuffle.
+    Partial aggregation before the shuffle collapses repeated deliveries of
+    a sample where they are read, so a sample repeated a million times never
+    reaches one task a million times.
     """
-    data = with_bucket(df).repartition("series", BUCKET)
-    return data.groupBy(*keys, BUCKET, "ts_us").agg(F.max("value").alias("value"))
+    return with_bucket(df).groupBy(*keys, BUCKET, "ts_us").agg(F.max("value").alias("value"))
 
 
 # --- gauges ----------------------------------------------------------------------
@@ -175,10 +175,8 @@ def scrape_gaps(samples: DataFrame, max_gap_us: int = 15 * SECOND_US,
     ``missed`` is the gap over the interval, rounded half up, minus one.
     ``samples`` is the output of ``keyed(..., valid_only=False)``.
     """
-    keys = ["series"]
-    data = with_bucket(samples.select("series", "ts_us")).repartition("series", BUCKET)
-    distinct = data.select("series", BUCKET, "ts_us").distinct()
-    paired = with_previous(distinct, keys, values=())
+    distinct = with_bucket(samples.select("series", "ts_us")).distinct()
+    paired = with_previous(distinct, ["series"], values=())
     gaps = paired.where(F.col("ts_us") - F.col("prev_ts_us") > F.lit(max_gap_us))
     missed = F.round((F.col("ts_us") - F.col("prev_ts_us")) / F.lit(float(interval_us)), 0).cast("bigint") - 1
     return gaps.select("series", from_micros("prev_ts_us").alias("gap_start"),
@@ -234,12 +232,12 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 def downsample(samples: DataFrame, bucket_us: int = 60 * SECOND_US) -> DataFrame:
     """Min, max, mean and count per series and bucket ``[minute, minute + 60 s)``.
 
-    Deduplication by ``(series, ts)`` and the bucket aggregate share one
-    shuffle by ``(series, minute)``.
+    Deduplication by ``(series, ts)`` aggregates partially before its
+    shuffle, so repeated deliveries collapse where they are read; the bucket
+    aggregate then sees at most one row per sample.
     """
     minute = (F.col("ts_us") - F.pmod(F.col("ts_us"), F.lit(bucket_us))).alias("minute_us")
     data = samples.select("series", "namespace", "pod", "container", "ts_us", "value", minute)
-    data = data.repartition("series", "minute_us")
     deduped = data.groupBy("series", "namespace", "pod", "container", "minute_us", "ts_us").agg(
         F.max("value").alias("value"))
     agg = deduped.groupBy("series", "namespace", "pod", "container", "minute_us").agg(

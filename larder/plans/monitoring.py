@@ -115,10 +115,12 @@ def job_resource_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     start, end = _range()
     rows = S.select(_samples(spark, tables_dir), container=MAIN, start_us=start, end_us=end)
     rows = rows.where(F.col("metric").isin(S.MEMORY, S.CPU) & present(F.col("value")))
-    span = rows.groupBy("namespace", "pod").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    mem = _peak_memory(spark, tables_dir).select("namespace", "pod", F.col("peak_bytes").alias("peak_memory_bytes"))
+    # Sample span and memory peak come from one aggregate over one scan.
+    per_pod = rows.groupBy("namespace", "pod").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.max(F.when(F.col("metric") == S.MEMORY, F.col("value"))).alias("peak_memory_bytes"))
     cpu = _peak_cpu(spark, tables_dir).select("namespace", "pod", F.col("peak_cores").alias("peak_cpu_cores"))
-    out = span.join(mem, ["namespace", "pod"], "left").join(cpu, ["namespace", "pod"], "left")
+    out = per_pod.join(cpu, ["namespace", "pod"], "left")
     return out.select("namespace", "pod", F.concat(F.col("pod"), F.lit(" (main)")).alias("legend"),
                       "peak_memory_bytes", "peak_cpu_cores", "first_ts", "last_ts")
 

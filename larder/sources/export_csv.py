@@ -67,9 +67,11 @@ def with_previous_line(annotated: DataFrame) -> DataFrame:
     """Each line with the cleaned text of the line just before it (``prev_clean``).
 
     An equi-join on ``(file_name, line_no - 1)`` rather than a window per
-    file, so a very long file is spread over many tasks.
+    file, so a very long file is spread over many tasks; the previous side
+    holds one row per line even if a line was stored twice.
     """
-    prev = annotated.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("clean").alias("prev_clean"))
+    prev = annotated.groupBy("file_name", (F.col("line_no") + 1).alias("line_no")).agg(
+        F.min("clean").alias("prev_clean"))
     return annotated.join(prev, ["file_name", "line_no"], "left")
 
 
