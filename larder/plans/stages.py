@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 from larder.operators.prepare import with_row_id
 from larder.plans import segmentation as seg
 from larder.sources import export_csv
+from larder.sources.files import read_csv
 from larder.sources.tables import normalized, overwrite
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,20 @@ def ingest(lines: DataFrame) -> DataFrame:
     return with_row_id(export_csv.typed_records(lines, schema))
 
 
+def ingest_csv(spark: SparkSession, path: str, target: str, **options) -> int:
+    """Load CSV export files into the raw products table with a surrogate ``id``.
+
+    The header names the columns and types are inferred; the ids are written
+    with the table, so every later stage sees the same ids.  Replaces
+    ``target`` and returns its row count.
+    """
+    raw = with_row_id(read_csv(spark, path, **options))
+    overwrite(raw, target)
+    rows = spark.read.parquet(target).count()
+    log.info("ingested %d product rows into %s", rows, target)
+    return rows
+
+
 def features_stage(cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     def build(raw: DataFrame) -> DataFrame:
         return seg.build_features(raw, cols).table()

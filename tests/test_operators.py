@@ -206,3 +206,20 @@ def test_previous_sample_crosses_bucket_boundaries(spark):
     w = Window.partitionBy("series").orderBy("ts_us")
     plain = df.select("series", "ts_us", F.lag("ts_us").over(w).alias("p"), F.lag("value").over(w).alias("v"))
     assert ours == {(r.series, r.ts_us): (r.p, r.v) for r in plain.collect()}
+
+
+def test_csv_ingest_infers_types_and_adds_ids(spark, tmp_path):
+    # Made-up export file: leading zeros, an "n/a", an empty field and a quoted comma.
+    src = tmp_path / "export.csv"
+    src.write_text('code,name,energy-kcal_100g,sugars_100g\n0012,"Oat, Bar",350,n/a\n0013,Milk,,4.5\n')
+    from larder.plans.stages import ingest_csv
+
+    target = str(tmp_path / "raw")
+    assert ingest_csv(spark, str(src), target) == 2
+    raw = spark.read.parquet(target)
+    types = dict(raw.dtypes)
+    assert types["code"] == "int" and types["sugars_100g"] == "string" and types["id"] == "bigint"
+    rows = sorted(raw.collect(), key=lambda r: r.code)
+    assert [r.code for r in rows] == [12, 13]
+    assert rows[0].name == "Oat, Bar" and rows[1]["energy-kcal_100g"] is None
+    assert len({r.id for r in rows}) == 2
