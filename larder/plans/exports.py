@@ -34,6 +34,13 @@ def infer_export_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return types.join(named, "position").select("position", "column_name", "inferred_type")
 
 
+def ingest_product_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw products table: every data line parsed with the inferred types, plus an id, written and read back."""
+    target = fresh_path(spark, "products_raw")
+    overwrite(stages.ingest(_lines(spark, tables_dir)), target)
+    return spark.read.parquet(target)
+
+
 def add_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A unique 64-bit id for every export line, written once and read back."""
     target = fresh_path(spark, "export_line_ids")

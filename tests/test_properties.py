@@ -233,3 +233,14 @@ def test_memory_request_fit_counts_and_quantile(spark, sf001):
         assert r.request_bytes == g.memory_request_bytes.max()
         assert r.pods_over_request == int((g.peak_bytes > g.memory_request_bytes).sum())
         assert _rank_ok(g.peak_bytes.to_numpy(), r.quantile_peak_bytes, 0.95, 0.001)
+
+
+def test_ingest_product_export_types_every_data_line(spark, sf001):
+    raw = exports.ingest_product_export(spark, sf001)
+    schema = exports.infer_export_schema(spark, sf001).orderBy("position").collect()
+    assert raw.columns == [r.column_name for r in schema] + ["id"]
+    spark_types = {"INT": "int", "BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean",
+                   "TIMESTAMP": "timestamp", "STRING": "string"}
+    assert [t for _, t in raw.dtypes[:-1]] == [spark_types[r.inferred_type] for r in schema]
+    assert raw.count() == len(_parsed_export_rows(sf001))
+    assert raw.select("id").distinct().count() == raw.count()
