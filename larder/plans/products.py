@@ -233,5 +233,6 @@ def approx_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _products(spark, tables_dir)
-    return df.agg(F.approx_count_distinct("code", 0.01).cast("bigint").alias("codes"),
-                  F.approx_count_distinct("brands", 0.01).cast("bigint").alias("brands"))
+    # 0.4% relative standard deviation puts the 2% bound at five deviations.
+    return df.agg(F.approx_count_distinct("code", 0.004).cast("bigint").alias("codes"),
+                  F.approx_count_distinct("brands", 0.004).cast("bigint").alias("brands"))

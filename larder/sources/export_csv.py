@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"  # byte order mark some exports start with
-# A quoted field (doubled quotes inside), or an unterminated one running to the end of the line.
-QUOTED_FIELD = '"(?:[^"]|"")*(?:"|\\z)'
+# A quoted field starting a field (doubled quotes inside), or an unterminated one running to the
+# end of the line; a quote inside an unquoted field is an ordinary character.
+QUOTED_FIELD = '(?:^|(?<=,))"(?:[^"]|"")*(?:"|\\z)'
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Types tried in order when inferring a column; the first every value fits wins.

@@ -223,3 +223,21 @@ def test_csv_ingest_infers_types_and_adds_ids(spark, tmp_path):
     assert [r.code for r in rows] == [12, 13]
     assert rows[0].name == "Oat, Bar" and rows[1]["energy-kcal_100g"] is None
     assert len({r.id for r in rows}) == 2
+
+
+@pytest.mark.parametrize("line,fields", [
+    ("a,b,c", 3), ('abc"def,ghi', 2), ('"a,b",c', 2), ('"a""b",c', 2), ('"ab"cd,e', 2),
+    ('"unterminated,x', 1), ("", 1), (",", 2), ('x,"",y', 3),
+])
+def test_field_count_follows_rfc_4180_quoting(spark, line, fields):
+    from larder.sources.export_csv import field_count
+
+    df = spark.createDataFrame([(line,)], "line STRING")
+    assert df.select(field_count(F.col("line")).alias("n")).first().n == fields
+
+
+def test_export_lines_are_cleaned_of_bom_and_one_carriage_return(spark):
+    from larder.sources.export_csv import cleaned
+
+    df = spark.createDataFrame([("﻿a,b\r",), ("a,b\r\r",), ("﻿﻿x",)], "line STRING")
+    assert [r.c for r in df.select(cleaned("line").alias("c")).collect()] == ["a,b", "a,b\r", "﻿x"]
