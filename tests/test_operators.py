@@ -239,5 +239,5 @@ def test_field_count_follows_rfc_4180_quoting(spark, line, fields):
 def test_export_lines_are_cleaned_of_bom_and_one_carriage_return(spark):
     from larder.sources.export_csv import cleaned
 
-    df = spark.createDataFrame([("\ufeffa,b\r",), ("a,b\r\r",), ("\ufeff﻿x",)], "line STRING")
+    df = spark.createDataFrame([("\ufeffa,b\r",), ("a,b\r\r",), ("\ufeff\ufeffx",)], "line STRING")
     assert [r.c for r in df.select(cleaned("line").alias("c")).collect()] == ["a,b", "a,b\r", "\ufeffx"]
