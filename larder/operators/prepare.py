@@ -45,10 +45,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed once; a large table already has enough splits and is
     returned unchanged, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def row_count(df: DataFrame) -> int:

@@ -125,6 +125,30 @@ def memory_request_fit(spark: SparkSession, tables_dir: str, q: float = 0.95) ->
     )
 
 
+def cpu_seconds_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU seconds each workflow run consumed: its pods' main-container totals, summed.
+
+    The samples are reduced to one total per pod before the join with the
+    pod table, so the join is between two per-pod tables.
+    """
+    runs = _pods(spark, tables_dir).where(F.col("run_id").isNotNull()).select(*POD_KEY, "run_id", "run_name")
+    per_pod = monitoring.cpu_seconds_per_pod(spark, tables_dir)
+    joined = runs.join(per_pod, POD_KEY, "inner")
+    return joined.groupBy("run_id").agg(
+        F.max("run_name").alias("run_name"), F.count(F.lit(1)).alias("pods"),
+        F.sum("cpu_seconds").alias("cpu_seconds"))
+
+
+def oom_killed_pods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pods killed for memory (exit code 137), with their peak memory against their limit."""
+    killed = _pods(spark, tables_dir).where(F.col("exit_code") == 137)
+    mem = monitoring.peak_memory(spark, tables_dir).select(*POD_KEY, "peak_bytes")
+    joined = killed.join(mem, POD_KEY, "left")
+    ratio = F.col("peak_bytes") / F.col("memory_limit_bytes").cast("double")
+    return joined.select(*POD_KEY, "run_id", "step", "attempt", "peak_bytes", "memory_limit_bytes",
+                         ratio.alias("ratio"))
+
+
 def pods_without_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pods reporting samples that have no row in the pod table.
 
