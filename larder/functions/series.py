@@ -2,14 +2,19 @@
 
 A series is a metric name plus its labels.  Samples carry ``namespace``,
 ``pod`` and ``container`` as columns and every other label in a ``labels``
-map.  The text form used as a key and shown to users is
+map.  The text form shown to users is
 
     metric{key="value",...}
 
 with the three column labels and every map entry whose value is not empty,
 keys sorted, values copied exactly.  Map entries named like a column label are
-ignored, so the columns win.  Maps cannot be grouping keys in Spark, so jobs
-group by this text (or by the sorted entry array) instead.
+ignored, so the columns win.
+
+Maps cannot be grouping keys, and building the text needs higher-order
+functions that run interpreted, row by row.  Jobs therefore group, partition
+and count by ``series_key``, an exact struct of the same parts whose common
+case (no empty or shadowed label) is plain generated code, and render the
+text with ``render_series`` only on the rows they return.
 """
 
 from __future__ import annotations
@@ -24,39 +29,47 @@ def _entry(key: str, value: Column) -> Column:
     return F.struct(F.lit(key).alias("key"), value.alias("value"))
 
 
-def series_entries(
-    labels: str = "labels",
-    namespace: str = "namespace",
-    pod: str = "pod",
-    container: str = "container",
-) -> Column:
-    """Sorted ``array<struct<key, value>>`` of all labels that identify a series."""
-    extra = F.map_filter(
-        F.col(labels),
-        lambda k, v: (v != F.lit("")) & ~k.isin(*COLUMN_LABELS),
-    )
+def _identifying(e: Column) -> Column:
+    return (e["value"] != F.lit("")) & ~e["key"].isin(*COLUMN_LABELS)
+
+
+def label_entries(labels: str = "labels") -> Column:
+    """Sorted ``array<struct<key, value>>`` of the map entries that identify a series.
+
+    Only rows holding an empty value or a key shadowed by a column label pay
+    for the filter; the others keep their sorted entries as they are.
+    """
+    entries = F.sort_array(F.map_entries(F.col(labels)))
+    clean = ~F.array_contains(F.map_values(F.col(labels)), F.lit("")) & ~F.arrays_overlap(
+        F.map_keys(F.col(labels)), F.array(*[F.lit(k) for k in COLUMN_LABELS]))
+    return F.when(clean, entries).otherwise(F.filter(entries, _identifying))
+
+
+def series_key(metric: str = "metric", labels: str = "labels", namespace: str = "namespace",
+               pod: str = "pod", container: str = "container") -> Column:
+    """``struct<metric, namespace, pod, container, entries>``: one value per series."""
+    return F.struct(
+        F.col(metric).alias("metric"), F.col(namespace).alias("namespace"), F.col(pod).alias("pod"),
+        F.col(container).alias("container"), label_entries(labels).alias("entries"))
+
+
+def render_series(key: Column) -> Column:
+    """The ``metric{key="value",...}`` text of a ``series_key`` value."""
     fixed = F.array(
-        _entry("namespace", F.col(namespace)),
-        _entry("pod", F.col(pod)),
-        _entry("container", F.col(container)),
+        _entry("namespace", key["namespace"]),
+        _entry("pod", key["pod"]),
+        _entry("container", key["container"]),
     )
-    return F.sort_array(F.concat(fixed, F.map_entries(extra)))
-
-
-def series_text(
-    metric: str = "metric",
-    labels: str = "labels",
-    namespace: str = "namespace",
-    pod: str = "pod",
-    container: str = "container",
-) -> Column:
-    """The ``metric{key="value",...}`` text of a sample's series."""
-    entries = series_entries(labels, namespace, pod, container)
+    entries = F.sort_array(F.concat(fixed, key["entries"]))
     body = F.array_join(
-        F.transform(entries, lambda e: F.concat(e["key"], F.lit('="'), e["value"], F.lit('"'))),
-        ",",
-    )
-    return F.concat(F.col(metric), F.lit("{"), body, F.lit("}"))
+        F.transform(entries, lambda e: F.concat(e["key"], F.lit('="'), e["value"], F.lit('"'))), ",")
+    return F.concat(key["metric"], F.lit("{"), body, F.lit("}"))
+
+
+def series_text(metric: str = "metric", labels: str = "labels", namespace: str = "namespace",
+                pod: str = "pod", container: str = "container") -> Column:
+    """The ``metric{key="value",...}`` text of a sample's series, computed per row."""
+    return render_series(series_key(metric, labels, namespace, pod, container))
 
 
 def sorted_label_entries(labels: str = "labels") -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.series import series_text
+from larder.functions.series import render_series, series_key
 from larder.functions.timegrid import SECOND_US, from_micros, grid_times_covering, in_range, micros
 from larder.functions.values import present
 from larder.operators.sequence import BUCKET, with_bucket, with_previous
@@ -48,16 +48,25 @@ def select(df: DataFrame, metric: str | None = None, container: str | None = Non
 
 
 def keyed(df: DataFrame, valid_only: bool = True) -> DataFrame:
-    """``series, namespace, pod, container, ts_us, value`` (+ ``node``) with NULL/NaN dropped."""
+    """``series, namespace, pod, container, node, ts_us, value`` with NULL/NaN values dropped.
+
+    ``series`` is the exact struct key of ``larder.functions.series``; jobs
+    turn it into text with ``named`` on the rows they return.
+    """
     if valid_only:
         df = df.where(present(F.col("value")))
     return df.select(
-        series_text().alias("series"), "namespace", "pod", "container",
+        series_key().alias("series"), "namespace", "pod", "container",
         F.col("labels").getItem("instance").alias("node"),
         micros("ts").alias("ts_us"), "value",
     )
 
 
+def named(df: DataFrame, col: str = "series") -> DataFrame:
+    """Replace the series key column with its ``metric{key="value",...}`` text."""
+    return df.withColumn(col, render_series(F.col(col)))
+
+
 def dedupe_latest_value(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``(keys, ts_us)`` holding the largest value.
 
@@ -200,12 +209,12 @@ def late_report(df: DataFrame, late_after_s: float = 300.0) -> DataFrame:
 def conflicting_duplicates(df: DataFrame) -> DataFrame:
     """(series, ts) groups holding two or more distinct valid values."""
     valid = F.when(present(F.col("value")), F.col("value"))
-    data = df.select(series_text().alias("series"), "ts", valid.alias("v"))
+    data = df.select(series_key().alias("series"), "ts", valid.alias("v"))
     agg = data.groupBy("series", "ts").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("v").alias("distinct_values"),
         F.min("v").alias("min_value"), F.max("v").alias("max_value"))
-    return agg.where(F.col("distinct_values") >= 2)
+    return named(agg.where(F.col("distinct_values") >= 2))
 
 
 def cardinality(df: DataFrame) -> DataFrame:
@@ -214,7 +223,7 @@ def cardinality(df: DataFrame) -> DataFrame:
     Rows collapse to one per series first (partial aggregation), so the
     distinct counts run over the small series table.
     """
-    per_series = df.groupBy("metric", "namespace", series_text().alias("series"), "pod", "container").agg(
+    per_series = df.groupBy("metric", "namespace", series_key().alias("series"), "pod", "container").agg(
         F.count(F.lit(1)).alias("rows"))
     return per_series.groupBy("metric", "namespace").agg(
         F.count(F.lit(1)).alias("series"),
@@ -226,7 +235,7 @@ def cardinality(df: DataFrame) -> DataFrame:
 def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct series per metric and namespace."""
     return df.groupBy("metric", "namespace").agg(
-        F.approx_count_distinct(series_text(), rsd).cast("bigint").alias("series_estimate"))
+        F.approx_count_distinct(series_key(), rsd).cast("bigint").alias("series_estimate"))
 
 
 def downsample(samples: DataFrame, bucket_us: int = 60 * SECOND_US) -> DataFrame:
@@ -243,8 +252,8 @@ def downsample(samples: DataFrame, bucket_us: int = 60 * SECOND_US) -> DataFrame
     agg = deduped.groupBy("series", "namespace", "pod", "container", "minute_us").agg(
         F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"), F.avg("value").alias("avg_value"))
-    return agg.select("series", "namespace", "pod", "container", from_micros("minute_us").alias("minute"),
-                      "samples", "min_value", "max_value", "avg_value")
+    return named(agg).select("series", "namespace", "pod", "container", from_micros("minute_us").alias("minute"),
+                             "samples", "min_value", "max_value", "avg_value")
 
 
 def retain(df: DataFrame, as_of_us: int, period_us: int) -> DataFrame:

@@ -73,7 +73,7 @@ def memory_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY, container=MAIN,
                     start_us=start - 30 * SECOND_US, end_us=end)
     prof = S.gauge_profile(S.keyed(rows), start, end)
-    return _t(prof).select("series", "namespace", "pod", "t", "value")
+    return S.named(_t(prof)).select("series", "namespace", "pod", "t", "value")
 
 
 def _cpu_rates(spark: SparkSession, tables_dir: str, start: int, end: int) -> DataFrame:
@@ -85,7 +85,7 @@ def _cpu_rates(spark: SparkSession, tables_dir: str, start: int, end: int) -> Da
 def cpu_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-second CPU rate of every main-container series over a sliding 30 s window."""
     start, end = _range()
-    return _t(_cpu_rates(spark, tables_dir, start, end)).select("series", "namespace", "pod", "t", "rate")
+    return S.named(_t(_cpu_rates(spark, tables_dir, start, end))).select("series", "namespace", "pod", "t", "rate")
 
 
 def _peak_memory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,8 @@ def downsample_memory_per_minute(spark: SparkSession, tables_dir: str) -> DataFr
 def counter_resets_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples and counter resets of every CPU series."""
     rows = S.select(_samples(spark, tables_dir), metric=S.CPU)
-    return S.reset_counts(S.keyed(rows)).select("series", "namespace", "pod", "container", "samples", "resets")
+    resets = S.reset_counts(S.keyed(rows))
+    return S.named(resets).select("series", "namespace", "pod", "container", "samples", "resets")
 
 
 def cpu_seconds_per_pod(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def cpu_seconds_per_pod(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missed scrapes: gaps over 15 s between consecutive scrape times of a series."""
-    return S.scrape_gaps(S.keyed(_samples(spark, tables_dir), valid_only=False))
+    return S.named(S.scrape_gaps(S.keyed(_samples(spark, tables_dir), valid_only=False)))
 
 
 def late_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
