@@ -244,3 +244,32 @@ def test_ingest_product_export_types_every_data_line(spark, sf001):
     assert [t for _, t in raw.dtypes[:-1]] == [spark_types[r.inferred_type] for r in schema]
     assert raw.count() == len(_parsed_export_rows(sf001))
     assert raw.select("id").distinct().count() == raw.count()
+
+
+def test_feature_build_fails_without_writing_on_infinite_features(spark, tmp_path):
+    # Made-up products: one complete row has an infinite energy value.
+    rows = [(1, 100.0, 5.0, 1.0), (2, float("inf"), 4.0, 2.0), (3, 50.0, 3.0, 3.0)]
+    raw = spark.createDataFrame(rows, "id BIGINT, energy_kcal_100g DOUBLE, proteins_100g DOUBLE, fat_100g DOUBLE")
+    target = str(tmp_path / "features")
+    with pytest.raises(ValueError):
+        seg.write_features(seg.build_features(raw), target)
+    assert not os.path.exists(target)
+    with pytest.raises(ValueError):
+        seg.build_features(raw.where("id < 0"))
+
+
+def test_retention_rerun_drops_nothing_more(spark, sf001):
+    from larder.functions.timegrid import DAY_US, to_micros
+    from larder.operators import store
+
+    database = "retention_" + fresh_path(spark, "r").rsplit("-", 1)[-1]
+    store.ensure_database(spark, database, fresh_path(spark, "retention"))
+    table = f"{database}.samples"
+    store.ingest(spark.read.parquet(os.path.join(sf001, "metric_samples.parquet")), table, f"{database}.bad")
+    as_of, period = to_micros("2026-02-23T00:00:00Z"), 14 * DAY_US
+    first = store.drop_expired_days(spark, table, as_of, period)
+    rows = spark.table(table).count()
+    assert first and store.drop_expired_days(spark, table, as_of, period) == []
+    assert spark.table(table).count() == rows
+    cut = spark.table(table).groupBy("day").agg(F.max("ts").alias("last")).collect()
+    assert all(r.last.timestamp() * 1_000_000 > as_of - period for r in cut)
