@@ -75,6 +75,7 @@ def segment_from_lowest_ids(features: DataFrame, k: int = K, steps: int = LLOYD_
 
 def label(features: DataFrame, centres: Sequence[Sequence[float]], column: str = "features",
           distance: str | None = None) -> DataFrame:
+    """Feature rows with ``prediction``, the nearest centre (and its squared ``distance``)."""
     return clustering.assign(features, centres, features=column, distance=distance)
 
 
