@@ -53,12 +53,10 @@ def ingest(samples: DataFrame, table: str, quarantine_table: str) -> None:
     bad = samples.where(~F.coalesce(usable(), F.lit(False)))
     bad.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
     clean = dedupe_samples(samples.where(usable())).withColumn("day", utc_day())
-    # Hash partitioning by (day, pod, hour) keeps each task's rows within one
-    # day (few files per day partition) and splits a hot pod by the hour,
-    # without the sampling pass a range partitioning would add.
-    hour = F.floor(micros("ts") / F.lit(3_600_000_000)).cast("bigint")
-    spread = clean.repartition("day", "metric", "namespace", "pod", "container", hour)
-    spread.write.mode("overwrite").partitionBy("day").format("parquet").saveAsTable(table)
+    # Rebalance by day: each task holds rows of one day, adaptive execution
+    # splits a large day over several tasks and merges small ones, so every
+    # day folder gets files of about the advisory partition size.
+    clean.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").format("parquet").saveAsTable(table)
 
 
 def expired_days(spark: SparkSession, table: str, as_of_us: int, period_us: int) -> list:
