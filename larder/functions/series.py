@@ -19,6 +19,8 @@ text with ``render_series`` only on the rows they return.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,3 +77,19 @@ def series_text(metric: str = "metric", labels: str = "labels", namespace: str =
 def sorted_label_entries(labels: str = "labels") -> Column:
     """The whole label map as a sorted entry array, usable as a grouping key."""
     return F.sort_array(F.map_entries(F.col(labels)))
+
+
+def legend(template: str) -> Column:
+    """A text column from a legend template such as ``{{pod}} ({{container}})``.
+
+    Each ``{{name}}`` is replaced by the column of that name (an empty string
+    when it is NULL); everything else is copied as is.
+    """
+    parts = re.split(r"\{\{\s*([A-Za-z_][A-Za-z0-9_]*)\s*\}\}", template)
+    cols = []
+    for i, part in enumerate(parts):
+        if i % 2:
+            cols.append(F.coalesce(F.col(part).cast("string"), F.lit("")))
+        elif part:
+            cols.append(F.lit(part))
+    return F.concat(*cols) if cols else F.lit("")

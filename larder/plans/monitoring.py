@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.timegrid import DAY_US, MINUTE_US, SECOND_US, from_micros, to_micros
+from larder.functions.series import legend
 from larder.functions.values import present
 from larder.operators import relabel, store
 from larder.operators import samples as S
@@ -27,6 +28,8 @@ RETENTION_DAYS = 14
 PANEL_NAMESPACE = "warehouse"
 PANEL_POD = "warehouse-db-0"
 PICKER_NAMESPACE = "segment-jobs"
+# Legend template of the memory and CPU panels.
+PANEL_LEGEND = "{{pod}} ({{container}})"
 MAIN = "main"
 
 
@@ -51,8 +54,7 @@ def select_pod_series(spark: SparkSession, tables_dir: str, namespace: str = PAN
     start, end = _range()
     rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY, namespace=namespace, pod=pod,
                     container=MAIN, start_us=start, end_us=end)
-    legend = F.concat(F.col("pod"), F.lit(" ("), F.col("container"), F.lit(")"))
-    return rows.select(legend.alias("legend"), "ts", "value", "labels")
+    return rows.select(legend(PANEL_LEGEND).alias("legend"), "ts", "value", "labels")
 
 
 def list_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:

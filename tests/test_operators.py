@@ -258,3 +258,11 @@ def test_lloyd_steps_agree_for_small_and_large_inputs(spark):
     for j in small:
         assert small[j]["n"] == large[j]["n"]
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(small[j]["mean"], large[j]["mean"]))
+
+
+def test_legend_template_fills_labels(spark):
+    from larder.functions.series import legend
+
+    df = spark.createDataFrame([("db-0", "main"), ("web-1", None)], "pod STRING, container STRING")
+    out = [r.l for r in df.select(legend("{{pod}} ({{ container }})").alias("l")).collect()]
+    assert out == ["db-0 (main)", "web-1 ()"]
