@@ -47,6 +47,23 @@ def select(df: DataFrame, metric: str | None = None, container: str | None = Non
     return df.where(cond)
 
 
+def label_values(df: DataFrame, label: str, **selector: str) -> DataFrame:
+    """Distinct values of ``label`` among rows matching the exact ``selector`` labels.
+
+    ``label`` and the selector keys are sample columns (metric, namespace,
+    pod, container) or keys of the ``labels`` map.
+    """
+    columns = set(df.columns)
+
+    def col(name: str):
+        return F.col(name) if name in columns else F.col("labels").getItem(name)
+
+    cond = F.lit(True)
+    for name, value in selector.items():
+        cond = cond & (col(name) == F.lit(value))
+    return df.where(cond).select(col(label).alias(label)).distinct()
+
+
 def keyed(df: DataFrame, valid_only: bool = True) -> DataFrame:
     """``series, namespace, pod, container, node, ts_us, value`` with NULL/NaN values dropped.
 

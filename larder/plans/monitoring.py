@@ -59,14 +59,12 @@ def select_pod_series(spark: SparkSession, tables_dir: str, namespace: str = PAN
 
 def list_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Namespaces with main-container memory series (the namespace picker)."""
-    rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY, container=MAIN)
-    return rows.select("namespace").distinct()
+    return S.label_values(_samples(spark, tables_dir), "namespace", metric=S.MEMORY, container=MAIN)
 
 
 def list_pods_in_namespace(spark: SparkSession, tables_dir: str, namespace: str = PICKER_NAMESPACE) -> DataFrame:
     """Pods of one namespace with main-container memory series (the pod picker)."""
-    rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY, container=MAIN, namespace=namespace)
-    return rows.select("pod").distinct()
+    return S.label_values(_samples(spark, tables_dir), "pod", metric=S.MEMORY, container=MAIN, namespace=namespace)
 
 
 def memory_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -266,3 +266,10 @@ def test_legend_template_fills_labels(spark):
     df = spark.createDataFrame([("db-0", "main"), ("web-1", None)], "pod STRING, container STRING")
     out = [r.l for r in df.select(legend("{{pod}} ({{ container }})").alias("l")).collect()]
     assert out == ["db-0 (main)", "web-1 ()"]
+
+
+def test_label_values_from_columns_and_label_map(spark):
+    rows = [("m", "a", {"zone": "z1"}), ("m", "a", {"zone": "z2"}), ("m", "b", {}), ("x", "c", {"zone": "z1"})]
+    df = spark.createDataFrame(rows, "metric STRING, namespace STRING, labels MAP<STRING,STRING>")
+    assert sorted(r.namespace for r in S.label_values(df, "namespace", metric="m").collect()) == ["a", "b"]
+    assert sorted(r.zone for r in S.label_values(df, "zone", namespace="a").collect()) == ["z1", "z2"]
