@@ -273,3 +273,27 @@ def test_label_values_from_columns_and_label_map(spark):
     df = spark.createDataFrame(rows, "metric STRING, namespace STRING, labels MAP<STRING,STRING>")
     assert sorted(r.namespace for r in S.label_values(df, "namespace", metric="m").collect()) == ["a", "b"]
     assert sorted(r.zone for r in S.label_values(df, "zone", namespace="a").collect()) == ["z1", "z2"]
+
+
+def test_export_parsing_across_files(spark):
+    from larder.sources import export_csv
+
+    # Made-up export files: one with a byte order mark and CRLF endings, a repeated header,
+    # a blank line, a truncated line, a quoted comma and a line repeated right after itself.
+    a = ["\ufeffcode,name,kcal\r", "0012,\"Oat, Bar\",350\r", "0012,\"Oat, Bar\",350\r", "\r",
+         "code,name,kcal\r", "0013,Milk\r", "0014,Tea,1.5e1\r"]
+    b = ["code,name,kcal", "0015,Rye,200", "", "0016,\"Say \"\"hi\"\"\",n/a"]
+    rows = [("a.csv", i + 1, line) for i, line in enumerate(a)] + [("b.csv", i + 1, line) for i, line in enumerate(b)]
+    lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING")
+    report = {r.file_name: r.asDict() for r in export_csv.quality_report(lines).collect()}
+    assert {k: report["a.csv"][k] for k in ("lines", "header_lines", "blank_lines", "records", "malformed",
+                                            "duplicates", "has_bom", "crlf_lines")} == {
+        "lines": 7, "header_lines": 2, "blank_lines": 1, "records": 3, "malformed": 1, "duplicates": 1,
+        "has_bom": True, "crlf_lines": 7}
+    assert (report["b.csv"]["records"], report["b.csv"]["blank_lines"], report["b.csv"]["has_bom"]) == (2, 1, False)
+    schema = export_csv.infer_schema(lines)
+    assert schema.names == ["code", "name", "kcal"]
+    assert schema.types == ["INT", "STRING", "STRING"]
+    typed = sorted(export_csv.typed_records(lines, schema).collect(), key=lambda r: r.code)
+    assert [r.code for r in typed] == [12, 12, 13, 14, 15, 16]
+    assert typed[0].name == "Oat, Bar" and typed[2].kcal is None and typed[5].name == 'Say "hi"'
