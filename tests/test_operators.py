@@ -297,3 +297,25 @@ def test_export_parsing_across_files(spark):
     typed = sorted(export_csv.typed_records(lines, schema).collect(), key=lambda r: r.code)
     assert [r.code for r in typed] == [12, 12, 13, 14, 15, 16]
     assert typed[0].name == "Oat, Bar" and typed[2].kcal is None and typed[5].name == 'Say "hi"'
+
+
+def test_previous_sample_matches_lag_on_random_series(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    hour = 3600 * SECOND_US
+    series = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 6 * hour)), min_size=1,
+                      max_size=40, unique=True)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(series)
+    def check(rows):
+        df = spark.createDataFrame([(s, t, float(t)) for s, t in rows], "series STRING, ts_us BIGINT, value DOUBLE")
+        ours = {(r.series, r.ts_us): r.prev_ts_us for r in with_previous(df, ["series"]).collect()}
+        want = {}
+        for s in {s for s, _ in rows}:
+            times = sorted(t for x, t in rows if x == s)
+            want.update({(s, t): (times[i - 1] if i else None) for i, t in enumerate(times)})
+        assert ours == want
+
+    check()
