@@ -319,3 +319,16 @@ def test_previous_sample_matches_lag_on_random_series(spark):
         assert ours == want
 
     check()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_series_key_and_text_identify_the_same_series(spark, which, request):
+    import os
+
+    from larder.functions.series import render_series, series_key
+
+    folder = request.getfixturevalue(which)
+    df = spark.read.parquet(os.path.join(folder, "metric_samples.parquet"))
+    pairs = df.select(series_key().alias("k")).distinct().select("k", render_series(F.col("k")).alias("t"))
+    counts = pairs.agg(F.count(F.lit(1)).alias("keys"), F.count_distinct("t").alias("texts")).first()
+    assert counts.keys == counts.texts
