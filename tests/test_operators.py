@@ -332,3 +332,47 @@ def test_series_key_and_text_identify_the_same_series(spark, which, request):
     pairs = df.select(series_key().alias("k")).distinct().select("k", render_series(F.col("k")).alias("t"))
     counts = pairs.agg(F.count(F.lit(1)).alias("keys"), F.count_distinct("t").alias("texts")).first()
     assert counts.keys == counts.texts
+
+
+def test_grid_profiles_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    step, window = 10 * SECOND_US, 30 * SECOND_US
+    # Times on a 2.5 s lattice so that samples fall exactly on grid times and window edges.
+    points = st.lists(st.tuples(st.integers(0, 48).map(lambda i: i * 2_500_000), st.integers(0, 9).map(float)),
+                      min_size=1, max_size=25)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(points)
+    def check(raw):
+        rows = [(S.CPU, "ns", "s", "main", {}, BASE + t, v) for t, v in raw]
+        df = spark.createDataFrame(rows, "metric STRING, namespace STRING, pod STRING, container STRING, "
+                                         "labels MAP<STRING,STRING>, ts_us BIGINT, value DOUBLE")
+        keyed = S.keyed(df.select("metric", "namespace", "pod", "container", "labels",
+                                  F.timestamp_micros("ts_us").alias("ts"), "value"))
+        start, end = BASE - 50 * SECOND_US, BASE + 200 * SECOND_US
+        grid = range(start + step, end + 1, step)
+        best = {}
+        for t, v in raw:
+            best[t] = max(v, best.get(t, v))
+        times = sorted(best)
+        gauge = {}
+        for g in grid:
+            seen = [t for t in times if g - window < BASE + t <= g]
+            if seen:
+                gauge[g] = best[seen[-1]]
+        got = {r.t_us: r.value for r in S.gauge_profile(keyed, start, end, step, window).collect()}
+        assert got == gauge
+        pairs = [(b, best[b] if best[b] < best[a] else best[b] - best[a], (b - a) / SECOND_US)
+                 for a, b in zip(times, times[1:]) if b - a <= window]
+        rate = {}
+        for g in grid:
+            counted = [(inc, secs) for b, inc, secs in pairs if g - window < BASE + b <= g]
+            if counted:
+                rate[g] = sum(i for i, _ in counted) / sum(s for _, s in counted)
+        got = {r.t_us: r.rate for r in S.counter_rate(keyed, start, end, step, window).collect()}
+        assert got.keys() == rate.keys()
+        assert all(math.isclose(got[g], rate[g], rel_tol=1e-9, abs_tol=1e-12) for g in rate)
+
+    check()
