@@ -376,3 +376,36 @@ def test_grid_profiles_match_brute_force(spark):
         assert all(math.isclose(got[g], rate[g], rel_tol=1e-9, abs_tol=1e-12) for g in rate)
 
     check()
+
+
+def test_node_target_relabelling_matches_a_direct_application(spark):
+    import re as regex
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.sampled_from(["__meta_kubernetes_node_label_zone", "__meta_kubernetes_node_label_pool", "zone",
+                            "pool", "__meta_kubernetes_node_name", "__address__", "__metrics_path__", "job"])
+    values = st.sampled_from(["", "a", "node-1", "B "])
+    maps = st.lists(st.dictionaries(keys, values, max_size=6), min_size=1, max_size=5)
+
+    def direct(labels):
+        out = dict(labels)
+        for k, v in labels.items():
+            m = regex.fullmatch(r"__meta_kubernetes_node_label_(.+)", k)
+            if m:
+                out[m.group(1)] = v
+        out["__address__"] = "kubernetes.default.svc:443"
+        name = labels.get("__meta_kubernetes_node_name", "")
+        if regex.fullmatch(r"(.+)", name):
+            out["__metrics_path__"] = f"/api/v1/nodes/{name}/proxy/metrics/cadvisor"
+        return out
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(maps)
+    def check(rows):
+        df = spark.createDataFrame([(i, m) for i, m in enumerate(rows)], "i INT, labels MAP<STRING,STRING>")
+        got = {r.i: r.labels for r in relabel.apply_rules(df, relabel.NODE_TARGET_RULES).collect()}
+        assert got == {i: direct(m) for i, m in enumerate(rows)}
+
+    check()
