@@ -206,10 +206,12 @@ def segment_nutriscore_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of products exported more than once with identical content (all columns but id)."""
     return prod.exact_copies(_products(spark, tables_dir))
 
 
 def latest_product_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each product code, and how many versions it has."""
     return prod.latest_per_code(_products(spark, tables_dir))
 
 
@@ -223,15 +225,18 @@ def validate_product_nutrients(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def column_completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per products column, and how often each column alone removes a row."""
     return prod.completeness_profile(_products(spark, tables_dir))
 
 
 def approx_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles and 99th percentile of each feature nutrient (0.1% rank error)."""
     df = drop_incomplete(_products(spark, tables_dir).select(*NUTRIENTS), list(NUTRIENTS))
     return prod.approx_quantiles(df, NUTRIENTS, (0.25, 0.5, 0.75, 0.99), rank_error=0.001)
 
 
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct product codes and brand strings (HyperLogLog++)."""
     df = _products(spark, tables_dir)
     # 0.4% relative standard deviation puts the 2% bound at five deviations.
     return df.agg(F.approx_count_distinct("code", 0.004).cast("bigint").alias("codes"),
