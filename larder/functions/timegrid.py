@@ -33,11 +33,13 @@ def to_micros(value: str | dt.datetime | int) -> int:
 
 
 def micros(col: str | Column) -> Column:
+    """Epoch microseconds of a timestamp column."""
     c = F.col(col) if isinstance(col, str) else col
     return F.unix_micros(c)
 
 
 def from_micros(col: str | Column) -> Column:
+    """Timestamp of an epoch-microsecond column."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_micros(c)
 

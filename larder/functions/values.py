@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 
 def is_floating(df: DataFrame, name: str) -> bool:
+    """True for a DOUBLE or FLOAT column, the types that can hold NaN."""
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 
 

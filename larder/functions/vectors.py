@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def element(features: str | Column, i: int) -> Column:
+    """Element ``i`` (0-based) of an array column."""
     c = F.col(features) if isinstance(features, str) else features
     return c.getItem(i)
 
@@ -28,11 +29,13 @@ def squared_distance(features: str | Column, centre: Sequence[float]) -> Column:
 
 
 def squared_norm(features: str | Column, width: int) -> Column:
+    """Squared Euclidean norm of the first ``width`` elements."""
     terms = [element(features, i) * element(features, i) for i in range(width)]
     return reduce(lambda a, b: a + b, terms)
 
 
 def dot(features: str | Column, point: Sequence[float]) -> Column:
+    """Dot product of the array column with a literal point."""
     terms = [element(features, i) * F.lit(float(x)) for i, x in enumerate(point)]
     return reduce(lambda a, b: a + b, terms)
 

@@ -60,6 +60,7 @@ class LloydIteration:
 
 @dataclass
 class LloydResult:
+    """Final centres and the per-iteration trace of a Lloyd run."""
     centres: list[list[float]]
     trace: list[LloydIteration] = field(default_factory=list)
 
@@ -129,6 +130,7 @@ def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
 
 @dataclass
 class KMeansFit:
+    """Centres, iterations used and training cost of an MLlib K-Means fit."""
     centres: list[list[float]]
     iterations: int
     cost: float
@@ -156,6 +158,7 @@ def fit_kmeans(df: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 20, to
 
 @dataclass
 class ClusterMoments:
+    """Size, vector sum and mean squared norm of one cluster's rows."""
     label: int
     n: int
     total: list[float]

@@ -12,7 +12,9 @@ whole string; a rule that does not match changes nothing.
   groups substituted.
 
 Every rule is a map expression (``map_filter``, ``transform_keys``,
-``map_concat``, ``regexp_replace``), so relabelling stays in generated code.
+``map_concat``, ``regexp_replace``) evaluated by Spark on each row, without
+Python; targets are few (one per node), so their cost does not grow with the
+samples.
 """
 
 from __future__ import annotations
@@ -51,6 +53,7 @@ def _set(labels: Column, name: str, value: Column) -> Column:
 
 
 def labelmap(labels: Column, regex: str, replacement: str = "$1") -> Column:
+    """Copy every label whose whole name matches ``regex`` to the name ``replacement`` gives."""
     pattern = _anchored(regex)
     repl = _java_replacement(replacement)
     copies = F.transform_keys(
@@ -63,6 +66,7 @@ def labelmap(labels: Column, regex: str, replacement: str = "$1") -> Column:
 
 def replace(labels: Column, target_label: str, replacement: str = "$1",
             source_labels: Sequence[str] = (), regex: str = "(.*)", separator: str = ";") -> Column:
+    """Set ``target_label`` from the joined ``source_labels`` when their text wholly matches ``regex``."""
     pattern = _anchored(regex)
     if source_labels:
         parts = [F.coalesce(labels.getItem(s), F.lit("")) for s in source_labels]
@@ -74,6 +78,7 @@ def replace(labels: Column, target_label: str, replacement: str = "$1",
 
 
 def apply_rule(labels: Column, rule: Mapping) -> Column:
+    """One relabelling rule (``labelmap`` or ``replace``) applied to a label map column."""
     action = rule.get("action", "replace")
     if action == "labelmap":
         return labelmap(labels, rule["regex"], rule.get("replacement", "$1"))

@@ -210,6 +210,7 @@ def scrape_gaps(samples: DataFrame, max_gap_us: int = 15 * SECOND_US,
 
 
 def arrival_delay_seconds() -> Column:
+    """Seconds between a sample's time and its arrival at the store."""
     return (micros("received_at") - micros("ts")) / F.lit(float(SECOND_US))
 
 

@@ -33,6 +33,7 @@ BUCKET = "_bucket"
 
 
 def with_bucket(df: DataFrame, ts_us: str = "ts_us", bucket_us: int = HOUR_US) -> DataFrame:
+    """Add the time bucket (``_bucket``) of each row, ``floor(ts / bucket)``."""
     return df.withColumn(BUCKET, F.floor(F.col(ts_us) / F.lit(bucket_us)).cast("bigint"))
 
 

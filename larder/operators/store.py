@@ -44,6 +44,7 @@ def dedupe_samples(df: DataFrame) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a catalog database stored at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 

@@ -109,6 +109,7 @@ def label_all_rows(products: DataFrame, stats: Sequence[FeatureStats],
 
 @dataclass
 class ClusterResult:
+    """Labels, centres, row count, silhouette and iterations of a clustering run."""
     predictions: DataFrame
     centres: list[list[float]]
     rows: int

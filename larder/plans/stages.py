@@ -62,21 +62,25 @@ def ingest_csv(spark: SparkSession, path: str, target: str, **options) -> int:
 
 
 def features_stage(cols: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Stage building standardised ``(id, features)`` rows from raw products over ``cols``."""
     def build(raw: DataFrame) -> DataFrame:
         return seg.build_features(raw, cols).table()
     return build
 
 
 def cluster(features: DataFrame) -> DataFrame:
+    """Stage labelling feature rows with seeded K-Means segments."""
     return seg.cluster(features).predictions
 
 
 def lowest_ids(features: DataFrame) -> DataFrame:
+    """Stage labelling feature rows by five Lloyd updates from the lowest-id rows."""
     model = seg.segment_from_lowest_ids(features)
     return seg.label(features, model.centres).select("id", F.col("prediction").cast("int"))
 
 
 def publish(predictions: DataFrame) -> DataFrame:
+    """Stage previewing the lowest-id labels and passing the predictions on unchanged."""
     shown = seg.preview(predictions.select("id", "prediction"), 5).collect()
     for r in shown:
         log.info("segment preview: %s", r.asDict())
@@ -84,6 +88,7 @@ def publish(predictions: DataFrame) -> DataFrame:
 
 
 def stage_functions(feature_cols: Sequence[str] = EXPORT_FEATURES) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The stages by name, each a function from its input table to its output rows."""
     return {
         "ingest": ingest,
         "features": features_stage(feature_cols),

@@ -102,6 +102,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExportSchema:
+    """Column names and inferred types of a product export."""
     names: list[str]
     types: list[str]
 
@@ -175,6 +176,7 @@ def infer_types(recs: DataFrame, n_fields: int) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> ExportSchema:
+    """Header names of the first file and the inferred type of every column over all files."""
     names = header_names(lines)
     recs = records(lines, len(names))
     rows = infer_types(recs, len(names)).orderBy("position").collect()

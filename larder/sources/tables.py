@@ -62,4 +62,5 @@ def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None
 
 
 def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table."""
     return spark.read.format(fmt).load(path)
