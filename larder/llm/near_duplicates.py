@@ -5,12 +5,12 @@ trees groups similar sets: every node picks a few of the 32 minwise tokens of
 its members' signatures and sends each member to the child named by its own
 token, so two sets stay together with a chance that grows with their
 similarity.  A node with few members is compared exhaustively on one-bit
-minwise sketches; a larger one branches again.  Candidate pairs are then
-confirmed on the full shingle sets.
+minwise sketches; a larger one branches again.  Groups that look alike are then
+compared in full, on their whole shingle sets.
 
 Equal sets are collapsed before the trees, so thousands of exact copies cost
-as much as one document.  Where a node holds many almost equal sets, only a
-chain through them is emitted in place of all their pairs.
+as much as one document.  Pairs are compared inside a task and never emitted:
+a group leaves as one row per member.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ SKETCH_BITS = 512  # one-bit minwise sketches
 TREES = 4
 BRANCHES = 2  # tokens picked at each node
 NODE_LIMIT = 1000  # members that one node compares exhaustively
+SMALL_GROUP = 64  # likely groups up to this size are merged across nodes
 DEEPEST = 8  # a node that is still larger after so many levels is compared block by block
 
 SIGNATURES = "id long, n_shingles long, set_a long, set_b long, tokens array<int>, sketch binary"
@@ -107,118 +108,137 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def candidates(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Compare the members of every node on their sketches; returns candidate pairs ``a`` < ``b``.
-
-    A pair of sets with the wanted similarity falls below the sketch
-    threshold with a chance of about 1 in 30,000 (four standard deviations),
-    anew for the few documents of each pair only.
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """From rows sorted by ``key``: tables of whole groups, with the first row and the length of each group."""
+    rest, batch = None, next(batches, None)
+    while batch is not None:
+        following = next(batches, None)
+        table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
+        keys = table[key].to_numpy()
+        end = len(keys) if following is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        rest = table.slice(end).combine_chunks().to_batches()[0] if end < len(keys) else None
+        if end:
+            starts = np.flatnonzero(np.r_[True, keys[1:end] != keys[: end - 1]])
+            yield table.slice(0, end), starts, np.diff(np.r_[starts, end])
+        batch = following
+
+
+def _labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest member that each of ``size`` members reaches over the links left-right."""
+    label = np.arange(size)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, right, label[left])
+        np.minimum.at(label, left, label[right])
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def likely_groups(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the members of every node on their sketches; returns the members of likely groups as ``key``, ``id``.
+
+    Two sets of the wanted similarity fall below the sketch threshold with a
+    chance of about 1 in 30,000 (four standard deviations).  A small group is
+    named after its first member, so that it is the same group whichever node
+    found it; a large one stays within its node, which bounds its size.
     """
     agree = (1 + similarity) / 2
     least = SKETCH_BITS * agree - 4 * (SKETCH_BITS * agree * (1 - agree)) ** 0.5
-    strong = SKETCH_BITS * (1 + similarity + 0.6 * (1 - similarity)) / 2
-
-    def compare(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.minimum(sizes[left], sizes[right]) >= similarity * np.maximum(sizes[left], sizes[right])
-        left, right = left[lengths], right[lengths]
-        same = SKETCH_BITS - np.bitwise_count(bits[left] ^ bits[right]).sum(1, dtype=np.int64)
-        return np.stack([left[same >= least], right[same >= least]]), same[same >= least]
-
-    def chained(pairs: np.ndarray, same: np.ndarray, size: int) -> np.ndarray:
-        """Keep the pairs across groups of almost equal sets, and within a group a tree that joins it."""
-        top = list(range(size))
-
-        def find(x: int) -> int:
-            while top[x] != x:
-                top[x] = top[top[x]]
-                x = top[x]
-            return x
-
-        keep = np.ones(pairs.shape[1], bool)
-        sure = np.flatnonzero(same >= strong)
-        for k in sure[np.argsort(-same[sure], kind="stable")].tolist():
-            a, b = find(int(pairs[0, k])), find(int(pairs[1, k]))
-            keep[k] = a != b
-            top[max(a, b)] = min(a, b)
-        return pairs[:, keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch, last in _with_last(batches):
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
-            if not table.num_rows:
-                continue
-            node = table["node"].to_numpy()
-            end = len(node) if last else int(np.searchsorted(node, node[-1]))
-            rest = table.slice(end).combine_chunks().to_batches()[0] if end < len(node) else None
-            if not end:
-                continue
-            ids, sizes = table["id"].to_numpy()[:end], table["n_shingles"].to_numpy()[:end]
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()[:end]), np.uint64).reshape(end, -1)
-            starts = np.flatnonzero(np.r_[True, node[1:end] != node[: end - 1]])
-            length = np.diff(np.r_[starts, end])
-            found = []
+        for table, starts, length in _whole_groups(batches, "node"):
+            node, ids, sizes = (table[name].to_numpy() for name in ("node", "id", "n_shingles"))
+            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+
+            def alike(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                near = np.minimum(sizes[left], sizes[right]) >= similarity * np.maximum(sizes[left], sizes[right])
+                left, right = left[near], right[near]
+                near = SKETCH_BITS - np.bitwise_count(bits[left] ^ bits[right]).sum(1, dtype=np.int64) >= least
+                return left[near], right[near]
+
+            keys, members = [], []
             few = np.repeat(length <= 8, length)
-            for gap in range(1, 8):
-                left = np.flatnonzero((node[: end - gap] == node[gap:end]) & few[: end - gap]) if end > gap else np.zeros(0, int)
-                found.append(compare(ids, sizes, bits, left, left + gap)[0])
+            for gap in range(1, min(8, len(ids))):
+                left = np.flatnonzero((node[:-gap] == node[gap:]) & few[:-gap])
+                left, right = alike(left, left + gap)
+                first = np.minimum(ids[left], ids[right])
+                keys += [first, first]
+                members += [ids[left], ids[right]]
             for start, count in zip(starts[length > 8].tolist(), length[length > 8].tolist()):
                 parts = []
                 for row in range(0, count, 64):
                     left, right = np.meshgrid(np.arange(row, min(row + 64, count)), np.arange(row + 1, count), indexing="ij")
-                    later = right > left
-                    parts.append(compare(ids, sizes, bits, start + left[later], start + right[later]))
-                pairs, same = np.concatenate([p[0] for p in parts], 1), np.concatenate([p[1] for p in parts])
-                found.append(chained(pairs - start, same, count) + start)
-            pairs = ids[np.concatenate(found, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(0)), pa.array(pairs.max(0))], names=["a", "b"])
+                    parts.append(alike(start + left[right > left], start + right[right > left]))
+                left, right = (np.concatenate(part) - start for part in zip(*parts))
+                label = _labels(count, left, right)
+                size, own = np.bincount(label, minlength=count)[label], ids[start : start + count]
+                least_id = np.full(count, np.iinfo(np.int64).max)
+                np.minimum.at(least_id, label, own)
+                name = np.where(size <= SMALL_GROUP, least_id[label], W.mix(least_id[label].view(np.uint64) ^ W.mix(node[start : start + 1].view(np.uint64))).view(np.int64))
+                keys.append(name[size > 1])
+                members.append(own[size > 1])
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(members))], names=["key", "id"])
 
     return (
         nodes.join(sets.select("id", "n_shingles", "sketch"), "id")
         .repartition("node").sortWithinPartitions("node")
         .select("node", "id", "n_shingles", "sketch")
-        .mapInArrow(run, "a long, b long").where("a < b").distinct()
+        .mapInArrow(run, "key long, id long").distinct()
     )
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Each batch, and whether it is the last one."""
-    held = next(batches, None)
-    while held is not None:
-        following = next(batches, None)
-        yield held, following is None
-        held = following
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_column: str, text: str) -> DataFrame:
-    """Keep the pairs whose full shingle sets share at least ``percent`` per cent of their union."""
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of several sets, the first one it is linked with, directly or over others; compares every pair in full."""
+    size, sizes = len(sets), np.array([len(s) for s in sets])
+    if size == 2:
+        both = np.sort(np.concatenate(sets))
+        shared = np.array([[0, (both[1:] == both[:-1]).sum()], [0, 0]])
+    else:
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, column = np.repeat(np.arange(size), sizes)[count[column] > 1], column[count[column] > 1]
+        _, column = np.unique(column, return_inverse=True)
+        order, shared = np.argsort(column, kind="stable"), np.zeros((size, size), np.float32)
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            held = np.zeros((size, 4096), np.float32)
+            held[row[a:b], column[a:b] - start] = 1
+            shared += held @ held.T
+    union = sizes[:, None] + sizes - shared
+    left, right = np.nonzero(np.triu(100 * shared >= percent * union, 1))
+    return _labels(size, left, right)
+
+
+def confirmed(groups: DataFrame, docs: DataFrame, size: int, percent: int, id_column: str, text: str) -> DataFrame:
+    """Compare the full shingle sets within every likely group; returns links ``a``, ``b`` that join what belongs together.
+
+    Two sets are linked if they share at least ``percent`` per cent of their
+    union.  A group of many linked sets gives one link for each but its first.
+    """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = W.WordHasher()
         for batch in W.slices(batches, text):
             sets = W.shingles(hasher([t.lower() for t in W.as_bytes(batch.column(text))]), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "items"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "items"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    involved = materialise(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "involved")
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), text).join(involved, "id", "left_semi")
+        for table, starts, length in _whole_groups(batches, "key"):
+            ids, links = table["id"].to_numpy(), [np.zeros((2, 0), np.int64)]
+            for start, count in zip(starts.tolist(), length.tolist()):
+                sets = [np.frombuffer(s, np.uint64) for s in table["items"].slice(start, count).to_pylist()]
+                own = ids[start : start + count]
+                links.append(np.stack([own, own[_linked(sets, percent)]]))
+            a, b = np.concatenate(links, 1)
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), text).join(groups.select("id").distinct(), "id", "left_semi")
     sets = materialise(texts.mapInArrow(shingle, "id long, items binary"), "shingles")
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-        .select("a", "b", "x", "y")
-        .mapInArrow(verify, "a long, b long")
+        groups.join(sets, "id").repartition("key").sortWithinPartitions("key")
+        .select("key", "id", "items").mapInArrow(verify, "a long, b long")
     )
 
 
@@ -243,8 +263,8 @@ def near_duplicates(
     firsts = materialise(filled.groupBy(*key).agg(F.min("id").alias("first")), "distinct-sets")
     sets = filled.join(firsts.select(F.col("first").alias("id"), *key), ["id", *key], "left_semi").dropDuplicates(["id"])
     sets = materialise(sets, "sets")
-    pairs = materialise(candidates(small_nodes(sets), sets, percent / 100), "pairs")
-    links = confirmed(pairs, whole, size, percent, id_column, text)
+    likely = materialise(likely_groups(small_nodes(sets), sets, percent / 100), "likely-groups")
+    links = confirmed(likely, whole, size, percent, id_column, text)
     groups = connected_components(links).select(F.col("id").alias("first"), "component")
     named = firsts.join(groups, "first", "left").select(*key, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "id")
