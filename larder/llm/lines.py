@@ -33,9 +33,8 @@ def _halves(words: Column, size: Column) -> Column:
     return F.array_distinct(F.array(*(F.xxhash64(F.lit(end), n, part(n, end)) for n, end in ends)))
 
 
-def _neighbours(words: Column) -> Column:
-    """Every key of a line: ``key``, and its ``role`` (place left out, whole line, or one word shorter)."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+def _neighbours(hashes: Column) -> Column:
+    """Every key of a line of hashed words: ``key``, and its ``role`` (place left out, whole line, or one word shorter)."""
 
     def without(at: Column) -> Column:
         left, right = F.slice(hashes, F.lit(1), at), F.slice(hashes, at + 2, F.size(hashes))
@@ -45,7 +44,7 @@ def _neighbours(words: Column) -> Column:
         )
 
     whole = F.array(F.struct(F.xxhash64(F.lit(-1), hashes).alias("key"), F.lit("whole").alias("role")))
-    return F.concat(F.flatten(F.transform(F.sequence(F.lit(0), F.size(words) - 1), without)), whole)
+    return F.concat(F.flatten(F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), without)), whole)
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -75,11 +74,10 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     suspects = halves.join(shared, "half", "left_semi").select("line").distinct()
     places = firsts.join(suspects, "line", "left_semi").groupBy("at.id").agg(F.collect_list(F.struct("at.line_no", "line")).alias("places"))
     fetched = docs.select(F.col(id_column).alias("id"), F.split(text, "\n").alias("all")).join(places, "id").select("id", "all", F.explode("places").alias("p"))
-    texts = materialise(
-        fetched.select(F.col("p.line").alias("line"), F.struct("id", "p.line_no").alias("at"), _words(F.element_at("all", F.col("p.line_no") + 1)).alias("words")).dropDuplicates(["line"]),
-        "suspect-lines",
-    )
-    keys = materialise(texts.select(F.struct("at", "line").alias("me"), F.explode(_neighbours(F.col("words"))).alias("k")).select("me", "k.key", "k.role"), "line-keys")
+    found = fetched.select(F.col("p.line").alias("line"), F.struct("id", "p.line_no").alias("at"), _words(F.element_at("all", F.col("p.line_no") + 1)).alias("words"))
+    # The hashes are stored, as every key of a line goes through them again.
+    texts = materialise(found.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).dropDuplicates(["line"]), "suspect-lines")
+    keys = materialise(texts.select(F.struct("at", "line").alias("me"), F.explode(_neighbours(F.col("hashes"))).alias("k")).select("me", "k.key", "k.role"), "line-keys")
     of = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.col("me")))
     groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), of("whole").alias("whole"), of("place", "longer").alias("other")).where("n > 1")
     partner = F.when(F.col("role") == "longer", F.col("whole")).otherwise(F.col("other"))

@@ -29,8 +29,8 @@ from larder.llm.staging import materialise
 TOKENS = 32  # minwise tokens kept for the trees
 SKETCH_BITS = 512  # one-bit minwise sketches
 TREES = 4
-BRANCHES = 2  # tokens picked at each node
-NODE_LIMIT = 1000  # members that one node compares exhaustively
+BRANCHES = (2, 2)  # tokens picked at nodes of the first levels; further down one, so that close groups don't multiply
+NODE_LIMIT = 1500  # members that one node compares exhaustively
 SMALL_GROUP = 64  # likely groups up to this size are merged across nodes
 DEEPEST = 8  # a node that is still larger after so many levels is compared block by block
 
@@ -72,9 +72,9 @@ def signatures(docs: DataFrame, size: int, id_column: str = "doc_id", text: str
     return docs.select(id_column, text).mapInArrow(run, SIGNATURES)
 
 
-def _children(members: DataFrame) -> DataFrame:
+def _children(members: DataFrame, branches: int) -> DataFrame:
     """Send each member of a node to the children that the node's picked tokens name; columns ``node``, ``id``."""
-    picked = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(BRANCHES)]
+    picked = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(branches)]
     child = [F.xxhash64("node", pick, F.element_at("tokens", pick + 1)) for pick in picked]
     return members.select(F.explode(F.array_distinct(F.array(*child))).alias("node"), "id")
 
@@ -84,7 +84,7 @@ def small_nodes(sets: DataFrame) -> DataFrame:
     roots = F.explode(F.array(*[F.lit(1 << 40 | tree).cast("long") for tree in range(TREES)]))
     members, leaves = sets.select("id", "tokens", roots.alias("node")), []
     for depth in range(DEEPEST):
-        children = materialise(_children(members), "nodes")
+        children = materialise(_children(members, BRANCHES[depth] if depth < len(BRANCHES) else 1), "nodes")
         counts = materialise(children.groupBy("node").count().where("count > 1"), "node-sizes")
         small = counts.where(F.col("count") <= NODE_LIMIT)
         leaves.append(children.join(small.select("node"), "node", "left_semi"))
