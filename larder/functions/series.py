@@ -55,6 +55,11 @@ def series_key(metric: str = "metric", labels: str = "labels", namespace: str =
         F.col(container).alias("container"), label_entries(labels).alias("entries"))
 
 
+def entry_of(key: Column, name: str) -> Column:
+    """The value of one label of a ``series_key`` value; NULL if the series lacks it."""
+    return F.get(F.filter(key["entries"], lambda e: e["key"] == F.lit(name)), F.lit(0))["value"]
+
+
 def render_series(key: Column) -> Column:
     """The ``metric{key="value",...}`` text of a ``series_key`` value."""
     fixed = F.array(

@@ -53,24 +53,3 @@ def nearest_centre(features: str | Column, centres: Sequence[Sequence[float]]) -
         for j, c in enumerate(centres)
     ]
     return options[0] if len(options) == 1 else F.least(*options)
-
-
-def nearest_centre_of_array(features: str | Column, centres: Sequence[Sequence[float]]) -> Column:
-    """``nearest_centre`` with the centres held in one array literal.
-
-    The generated code references the literal instead of inlining every
-    coordinate, so a plan that differs only in its centres compiles once;
-    the walk over the centres is interpreted per row, which pays off only on
-    small inputs.
-    """
-    if not centres:
-        raise ValueError("at least one centre is needed")
-    width = len(centres[0])
-    points = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    x = [element(features, i) for i in range(width)]
-
-    def option(c, j):
-        terms = [(x[i] - c[i]) * (x[i] - c[i]) for i in range(width)]
-        return F.struct(reduce(lambda a, b: a + b, terms).alias("distance"), j.cast("int").alias("prediction"))
-
-    return F.array_min(F.transform(points, option))

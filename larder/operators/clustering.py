@@ -24,12 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.vectors import dot, element, nearest_centre, nearest_centre_of_array, squared_norm
-
-# Below this many rows a Lloyd step holds the centres in one array literal, so
-# successive steps reuse compiled code; above it the centres are inlined as
-# constants, which is faster per row.
-SMALL_INPUT_ROWS = 500_000
+from larder.functions.vectors import dot, element, nearest_centre, squared_norm
 
 
 def assign(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features",
@@ -65,16 +60,14 @@ class LloydResult:
     trace: list[LloydIteration] = field(default_factory=list)
 
 
-def _cluster_sums(df: DataFrame, centres: Sequence[Sequence[float]], width: int,
-                  small: bool = False) -> dict[int, dict]:
+def _cluster_sums(df: DataFrame, centres: Sequence[Sequence[float]], width: int) -> dict[int, dict]:
     """Rows, cost and coordinate means of the rows nearest each centre.
 
     One aggregate grouped by the nearest centre over the cached coordinate
     columns; partial aggregation leaves at most k rows per task to shuffle.
     """
     cols = [F.col(f"x{i}") for i in range(width)]
-    lookup = nearest_centre_of_array if small else nearest_centre
-    near = lookup(F.array(*cols), centres)
+    near = nearest_centre(F.array(*cols), centres)
     assigned = df.select(near["prediction"].alias("p"), near["distance"].alias("d"), *cols)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("d").alias("cost")]
     aggs += [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
@@ -103,9 +96,8 @@ def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
     data = df.select(*[element(features, i).alias(f"x{i}") for i in range(width)]).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        small = data.count() <= SMALL_INPUT_ROWS
         for it in range(1, iterations + 1):
-            sums = _cluster_sums(data, centres, width, small)
+            sums = _cluster_sums(data, centres, width)
             new = []
             rows, cost = [], []
             for j, c in enumerate(centres):

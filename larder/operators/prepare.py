@@ -36,24 +36,6 @@ def preview(df: DataFrame, n: int = 5, order_by: str | list[str] = "id") -> Data
     return df.orderBy(*keys).limit(n)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a thinly split input over the session's cores.
-
-    A table stored as one or two large row groups scans in as many tasks,
-    and every per-row expression after the scan would run there.  Below
-    ``min_partitions`` (default: the default parallelism) the rows are
-    redistributed once; a large table already has enough splits and is
-    returned unchanged, without a shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def row_count(df: DataFrame) -> int:
     """Number of rows (an action)."""
     return df.count()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -79,15 +78,11 @@ def nutrient_failures(limits: Sequence[tuple[str, float | None]] = NUTRIENT_LIMI
 
 def write_validated(df: DataFrame, valid_target: str, quarantine_target: str,
                     limits: Sequence[tuple[str, float | None]] = NUTRIENT_LIMITS) -> None:
-    """Write rows without a failing value unchanged to ``valid_target`` and one
-    row per failing (id, column) with its reason to ``quarantine_target``."""
-    checked = df.withColumn("_fails", nutrient_failures(limits)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite(checked.where(F.size("_fails") == 0).drop("_fails"), valid_target)
-        failing = checked.where(F.size("_fails") > 0).select("id", "code", F.explode("_fails").alias("f"))
-        overwrite(failing.select("id", "code", "f.column_name", "f.value", "f.reason"), quarantine_target)
-    finally:
-        checked.unpersist()
+    """Write rows without a failing value unchanged to ``valid_target``, and the others to
+    ``quarantine_target`` with every column and an array ``failures`` of what is wrong."""
+    failures = nutrient_failures(limits)
+    overwrite(df.where(F.size(failures) == 0), valid_target)
+    overwrite(df.withColumn("failures", failures).where(F.size("failures") > 0), quarantine_target)
 
 
 def completeness_profile(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.series import render_series, series_key
+from larder.functions.series import entry_of, render_series, series_key
 from larder.functions.timegrid import SECOND_US, from_micros, grid_times_covering, in_range, micros
 from larder.functions.values import present
 from larder.operators.sequence import BUCKET, with_bucket, with_previous
@@ -74,7 +74,7 @@ def keyed(df: DataFrame, valid_only: bool = True) -> DataFrame:
         df = df.where(present(F.col("value")))
     return df.select(
         series_key().alias("series"), "namespace", "pod", "container",
-        F.col("labels").getItem("instance").alias("node"),
+        F.nullif(F.col("labels").getItem("instance"), F.lit("")).alias("node"),  # an empty label is no label
         micros("ts").alias("ts_us"), "value",
     )
 
@@ -105,13 +105,12 @@ def gauge_profile(samples: DataFrame, start_us: int, end_us: int, step_us: int =
     value.  ``samples`` is the output of ``keyed``.
     """
     window = samples.where(in_range(F.col("ts_us"), start_us - lookback_us, end_us))
-    exploded = window.select(
-        "series", "namespace", "pod", "node", "ts_us", "value",
+    exploded = dedupe_latest_value(window, ["series"]).select(
+        "series", "ts_us", "value",
         F.explode(grid_times_covering(F.col("ts_us"), step_us, lookback_us)).alias("t_us"),
     ).where(in_range(F.col("t_us"), start_us, end_us))
-    latest = F.max(F.struct(F.col("ts_us"), F.col("value"))).alias("latest")
-    return exploded.groupBy("series", "namespace", "pod", "node", "t_us").agg(latest).select(
-        "series", "namespace", "pod", "node", "t_us", F.col("latest.value").alias("value"))
+    latest = exploded.groupBy("series", "t_us").agg(F.max_by("value", "ts_us").alias("value"))
+    return latest.select("series", "series.namespace", "series.pod", entry_of(F.col("series"), "instance").alias("node"), "t_us", "value")
 
 
 def peak_gauge(df: DataFrame, by: list[str]) -> DataFrame:

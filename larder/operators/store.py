@@ -8,6 +8,8 @@ either kept with every row or removed entirely.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +65,18 @@ def ingest(samples: DataFrame, table: str, quarantine_table: str) -> None:
 def expired_days(spark: SparkSession, table: str, as_of_us: int, period_us: int) -> list:
     """Days whose samples all lie at or before ``as_of - period``.
 
-    One aggregate per day partition; only the list of day values (one per
-    day) comes back to the driver.
+    A day before the cut's own has expired by definition, so the catalog's
+    list of partitions decides; only the cut's own day is read.
     """
-    cut = from_micros(F.lit(as_of_us - period_us))
-    rows = (spark.table(table).groupBy("day").agg(F.max("ts").alias("last"))
-            .where(F.col("last") <= cut).select("day").collect())
-    return sorted(r["day"] for r in rows)
+    cut_us = as_of_us - period_us
+    cut_day = (datetime(1970, 1, 1) + timedelta(microseconds=cut_us)).date()
+    days = [date.fromisoformat(r[0].partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    expired = [day for day in days if day < cut_day]
+    if cut_day in days:
+        own = spark.table(table).where(F.col("day") == F.lit(cut_day))
+        if own.where(F.col("ts") > from_micros(F.lit(cut_us))).isEmpty():
+            expired.append(cut_day)
+    return sorted(expired)
 
 
 def drop_expired_days(spark: SparkSession, table: str, as_of_us: int, period_us: int) -> list:

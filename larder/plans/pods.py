@@ -78,7 +78,7 @@ def memory_limit_headroom(spark: SparkSession, tables_dir: str, threshold: float
     pods = _pods(spark, tables_dir).where(F.col("memory_limit_bytes").isNotNull())
     mem = monitoring.peak_memory(spark, tables_dir).select(*POD_KEY, "peak_bytes")
     joined = pods.join(mem, POD_KEY, "inner")
-    ratio = F.col("peak_bytes") / F.col("memory_limit_bytes").cast("double")
+    ratio = F.try_divide("peak_bytes", F.col("memory_limit_bytes").cast("double"))
     return joined.select(*POD_KEY, "step", "phase", "exit_code", "peak_bytes", "memory_limit_bytes",
                          ratio.alias("ratio")).where(F.col("ratio") >= F.lit(threshold))
 
@@ -89,7 +89,7 @@ def cpu_limit_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     cpu = monitoring.peak_cpu_rate(spark, tables_dir).select(*POD_KEY, "peak_cores")
     joined = pods.join(cpu, POD_KEY, "inner")
     return joined.select(*POD_KEY, "step", "peak_cores", "cpu_limit",
-                         (F.col("peak_cores") / F.col("cpu_limit")).alias("utilisation"))
+                         F.try_divide("peak_cores", "cpu_limit").alias("utilisation"))
 
 
 def approx_memory_quantiles_per_step(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def oom_killed_pods(spark: SparkSession, tables_dir: str) -> DataFrame:
     killed = _pods(spark, tables_dir).where(F.col("exit_code") == 137)
     mem = monitoring.peak_memory(spark, tables_dir).select(*POD_KEY, "peak_bytes")
     joined = killed.join(mem, POD_KEY, "left")
-    ratio = F.col("peak_bytes") / F.col("memory_limit_bytes").cast("double")
+    ratio = F.try_divide("peak_bytes", F.col("memory_limit_bytes").cast("double"))
     return joined.select(*POD_KEY, "run_id", "step", "attempt", "peak_bytes", "memory_limit_bytes",
                          ratio.alias("ratio"))
 

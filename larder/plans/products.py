@@ -27,7 +27,11 @@ def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, tables_dir: str) -> seg.Features:
-    return seg.build_features(_products(spark, tables_dir), NUTRIENTS)
+    """The complete products' features, written once so that later steps don't go back to the raw table."""
+    built = seg.build_features(_products(spark, tables_dir), NUTRIENTS)
+    path = fresh_path(spark, "features")
+    overwrite(built.rows, path)
+    return seg.Features(spark.read.parquet(path), built.stats)
 
 
 def _lowest_id_model(spark: SparkSession, tables_dir: str):
@@ -221,7 +225,8 @@ def validate_product_nutrients(spark: SparkSession, tables_dir: str) -> DataFram
     valid_path = fresh_path(spark, "products_valid")
     quarantine_path = fresh_path(spark, "products_quarantine")
     prod.write_validated(df, valid_path, quarantine_path)
-    return spark.read.parquet(quarantine_path).select("id", "code", "column_name", "value")
+    failing = spark.read.parquet(quarantine_path).select("id", "code", F.explode("failures").alias("f"))
+    return failing.select("id", "code", "f.column_name", "f.value")
 
 
 def column_completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"  # byte order mark some exports start with
-# A quoted field starting a field (doubled quotes inside), or an unterminated one running to the
-# end of the line; a quote inside an unquoted field is an ordinary character.
-QUOTED_FIELD = '(?:^|(?<=,))"(?:[^"]|"")*(?:"|\\z)'
+# With doubled quotes taken out first: a quoted field starting a field, or an unterminated one running
+# to the end of the line; a quote inside an unquoted field is an ordinary character.
+QUOTED_FIELD = '(?:^|(?<=,))"[^"]*(?:"|\\z)'
+LINE_BLOCK = 10_000
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Types tried in order when inferring a column; the first every value fits wins.
@@ -38,7 +39,7 @@ def cleaned(line: str | Column = "line") -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of RFC 4180 fields: commas outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(text, QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(F.replace(text, F.lit('""'), F.lit("")), QUOTED_FIELD, "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -64,6 +65,17 @@ def file_headers(annotated: DataFrame) -> DataFrame:
         F.col("h.bom").alias("header_bom"))
 
 
+def with_header(annotated: DataFrame) -> DataFrame:
+    """Each line with its file's header columns.
+
+    The header is copied to every block of a file's lines, and lines meet it
+    by file and block, so that one very long file is spread over many tasks.
+    """
+    block = F.floor(F.col("line_no") / LINE_BLOCK).alias("block")
+    heads = annotated.select("file_name", block).distinct().join(file_headers(annotated), "file_name")
+    return annotated.select("*", block).join(heads, ["file_name", "block"]).drop("block")
+
+
 def with_previous_line(annotated: DataFrame) -> DataFrame:
     """Each line with the cleaned text of the line just before it (``prev_clean``).
 
@@ -80,8 +92,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
     """Per file: lines, headers, blanks, well-formed records, malformed lines,
     records repeating the line before them, byte order mark and CRLF counts."""
     ann = annotate(lines)
-    heads = file_headers(ann)
-    data = with_previous_line(ann).join(heads, "file_name")
+    data = with_previous_line(with_header(ann))
     is_header = F.col("clean") == F.col("header")
     is_blank = (F.col("clean") == F.lit("")) & ~is_header
     other = ~is_header & ~is_blank
@@ -133,8 +144,7 @@ def records(lines: DataFrame, n_fields: int) -> DataFrame:
     header itself included.
     """
     ann = annotate(lines)
-    heads = file_headers(ann).select("file_name", "header")
-    data = ann.join(heads, "file_name").where((F.col("clean") != F.lit("")) & (F.col("clean") != F.col("header")))
+    data = with_header(ann).where((F.col("clean") != F.lit("")) & (F.col("clean") != F.col("header")))
     parsed = data.select("file_name", "line_no",
                          F.from_csv(F.col("clean"), _string_schema(n_fields), CSV_OPTIONS).alias("r"))
     return parsed.select("file_name", "line_no",

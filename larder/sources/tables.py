@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import fresh_path
+
 
 def normalized(path: str) -> str:
     """A path in a comparable form (scheme-less local paths made absolute)."""
@@ -29,16 +31,30 @@ def _norm(path: str) -> str:
     return p
 
 
+def source_relations(df: DataFrame) -> list:
+    """The stored tables that the analysed plan of ``df`` reads; a cached DataFrame still names them there."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = [leaves.apply(i) for i in range(leaves.size())]
+    return [leaf.relation() for leaf in found if leaf.getClass().getSimpleName() == "LogicalRelation"]
+
+
 def reads_from(df: DataFrame, target: str) -> bool:
-    """True when any file scanned by ``df`` lies at or below ``target``."""
-    t = _norm(target)
-    for f in df.inputFiles():
-        p = _norm(f)
-        if p == t or p.startswith(t + "/"):
-            return True
+    """True when ``df`` reads a folder or file at, below or above ``target``."""
+    t = _norm(target) + "/"
+    for relation in source_relations(df):
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            paths = [_norm(roots.apply(i).toString()) + "/" for i in range(roots.size())]
+            if any(p.startswith(t) or t.startswith(p) for p in paths):
+                return True
     return False
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None = None,
               parts: int | None = None, partition_by: str | list[str] | None = None,
               fmt: str = "parquet") -> None:
@@ -48,9 +64,17 @@ def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None
     rows of one key land in one file of the output (``parts`` files at most;
     by default the session's shuffle width).  ``partition_by`` writes one
     folder per value, e.g. per day.
+
+    Rows that replace an existing table are computed in full below the
+    checkpoint folder first, so a job that fails leaves the old table alone.
     """
     if reads_from(df, target):
         raise ValueError(f"refusing to overwrite {target!r}: it is also the source being read")
+    spark = df.sparkSession
+    if _exists(spark, target):
+        staged = fresh_path(spark, "replacement")
+        df.write.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
     out = df
     if distribute_by is not None:
         keys = [distribute_by] if isinstance(distribute_by, str) else list(distribute_by)

@@ -243,21 +243,22 @@ def test_export_lines_are_cleaned_of_bom_and_one_carriage_return(spark):
     assert [r.c for r in df.select(cleaned("line").alias("c")).collect()] == ["a,b", "a,b\r", "\ufeffx"]
 
 
-def test_lloyd_steps_agree_for_small_and_large_inputs(spark):
+def test_lloyd_step_equals_a_plain_assignment(spark):
     import random
 
     rng = random.Random(7)
-    rows = [([rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1)],) for _ in range(2000)]
-    rows += [([0.5, 0.5, 0.5],)] * 20
-    df = spark.createDataFrame(rows, "features ARRAY<DOUBLE>")
+    rows = [[rng.gauss(0, 1), rng.gauss(0, 1), rng.gauss(0, 1)] for _ in range(2000)] + [[0.5, 0.5, 0.5]] * 20
+    df = spark.createDataFrame([(r,) for r in rows], "features ARRAY<DOUBLE>")
     data = df.select(*[F.col("features")[i].alias(f"x{i}") for i in range(3)])
     centres = [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [1.0, 1.0, 1.0], [0.5, 0.5, 0.5]]
-    small = clustering._cluster_sums(data, centres, 3, small=True)
-    large = clustering._cluster_sums(data, centres, 3, small=False)
-    assert small.keys() == large.keys()
-    for j in small:
-        assert small[j]["n"] == large[j]["n"]
-        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(small[j]["mean"], large[j]["mean"]))
+    own = {}
+    for r in rows:
+        own.setdefault(min(range(5), key=lambda j: (math.dist(r, centres[j]), j)), []).append(r)
+    found = clustering._cluster_sums(data, centres, 3)
+    assert found.keys() == own.keys()
+    for j, members in own.items():
+        assert found[j]["n"] == len(members)
+        assert all(math.isclose(a, sum(c) / len(members), rel_tol=1e-9, abs_tol=1e-9) for a, c in zip(found[j]["mean"], zip(*members)))
 
 
 def test_legend_template_fills_labels(spark):
