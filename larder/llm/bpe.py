@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -28,7 +29,7 @@ from larder.llm import words as W
 
 PIECE = 8192  # longest text that is encoded without halving
 WINDOW = 32  # characters to each side of a cut, at first
-KNOWN_WORDS = 1_000_000  # distinct words whose ids a worker remembers
+KNOWN_WORDS = 500_000  # distinct words whose ids a worker remembers
 
 
 class Encoded(NamedTuple):
@@ -56,6 +57,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer, piece: int = PIECE):
         self.tokenizer, self.piece = tokenizer, piece
+        self.lower = tokenizer.encode("AbC", add_special_tokens=False).ids == tokenizer.encode("abc", add_special_tokens=False).ids
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
@@ -66,19 +68,35 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words for the first time; each distinct word costs one encoding."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        for start in range(0, len(words), 20_000):
+            part = words[start : start + 20_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._remember(part, found)
+
+    def _remember(self, words: list[str], found: list) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.counts = np.concatenate([self.counts, np.fromiter(map(len, found), np.int64, len(found))])
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.int32)])
 
+    def _stopped(self, words: list[str]) -> None:
+        """Remember words with a full stop or comma after a letter: tokens never span that place."""
+        base = np.cumsum(self.counts) - self.counts
+        at = [(self.known[word[:-1]], self.known[word[-1]]) for word in words]
+        self._remember(words, [self.flat[base[a] : base[a] + self.counts[a]].tolist() + self.flat[base[b] : base[b] + self.counts[b]].tolist() for a, b in at])
+
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, without halving it."""
+        if self.lower:  # special tokens are told by their case, other words are not
+            texts = [text if "<|" in text else text.encode().lower().decode() for text in texts]
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         new = set().union(*split).difference(self.known)
         if new:
-            self._learn(sorted(new))
+            stopped = {word for word in new if word[-1] in ".," and word[-2:-1].isalpha()}
+            parts = {word[:-1] for word in stopped}.union(new - stopped, ".,").difference(self.known)
+            self._learn(sorted(parts))
+            self._stopped(sorted(stopped - parts))
         base = np.cumsum(self.counts) - self.counts
         found = []
         for text in split:
@@ -223,9 +241,12 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str =
     """Add the text that each array of token ids stands for, special tokens included; no ids give an empty text."""
 
     def work(tokenizer) -> Callable:
-        return lambda column: pa.array(
-            tokenizer.decode_batch([i or [] for i in column.to_pylist()], skip_special_tokens=False), pa.string()
-        )
+        def done(column: pa.Array) -> pa.Array:
+            values, ends = column.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+            lists = [values[a:b].tolist() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            return pa.array(tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
+
+        return done
 
     tokens = tokens.drop(text)
     return tokens.mapInArrow(_sliced(_mapper(tokenizer_file, work, ids, text, pa.string()), ids), W.with_fields(tokens, **{text: T.StringType()}))

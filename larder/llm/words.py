@@ -36,7 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 <<
     """Cut batches so that each holds about ``max_bytes`` of ``column``, texts or lists; a longer value gets a slice to itself."""
     for batch in batches:
         values = batch.column(column)
-        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        lengths = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
         size = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
