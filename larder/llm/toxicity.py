@@ -22,7 +22,7 @@ from larder.llm import words as W
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 TOXIC_SAMPLE = 3000  # texts the classifier is fitted on, about
-UNLABELLED_SAMPLE = 9000
+UNLABELLED_SAMPLE = 6000
 RATIO = 20  # a feature is used if toxic texts hold it so many times as often as clean ones
 
 
