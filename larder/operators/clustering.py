@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -120,6 +122,65 @@ def lloyd(df: DataFrame, initial: Sequence[Sequence[float]], iterations: int,
     return LloydResult(centres, trace)
 
 
+@dataclass
+class RunSums:
+    """Rows, cost and coordinate sums around each centre of one run."""
+
+    rows: np.ndarray
+    cost: np.ndarray
+    total: np.ndarray
+
+
+def _sums_of_runs(data: DataFrame, runs: Sequence[np.ndarray]) -> list[RunSums]:
+    """Assign every row to its nearest centre in each run (ties to the lower index), in one pass for all runs.
+
+    A task returns one row per run and centre, whatever it read.
+    """
+    width = runs[0].shape[1]
+    names = ["run", "centre", "n", "cost", *(f"s{i}" for i in range(width))]
+
+    def add_up(batches):
+        sums = [np.zeros((len(centres), 2 + width)) for centres in runs]
+        for batch in batches:
+            x = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for centres, total in zip(runs, sums):
+                away = sum((x[i][:, None] - centres[:, i]) ** 2 for i in range(width))
+                near = away.argmin(1)
+                for k, weight in enumerate([None, away.min(1), *x]):
+                    total[:, k] += np.bincount(near, weight, len(centres))
+        rows = np.concatenate([np.c_[np.full(len(s), r), np.arange(len(s)), s] for r, s in enumerate(sums)])
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names=names)
+
+    parts = data.mapInArrow(add_up, ", ".join(f"{name} double" for name in names))
+    found = [np.zeros((len(centres), 2 + width)) for centres in runs]
+    for r in parts.groupBy("run", "centre").agg(*(F.sum(name).alias(name) for name in names[2:])).collect():
+        found[int(r["run"])][int(r["centre"])] = r[2:]
+    return [RunSums(f[:, 0].astype(int), f[:, 1], f[:, 2:]) for f in found]
+
+
+def lloyd_runs(df: DataFrame, starts: Sequence[Sequence[Sequence[float]]], iterations: int,
+               features: str = "features") -> list[tuple[list[list[float]], RunSums]]:
+    """Run Lloyd's algorithm from several sets of starting centres side by side.
+
+    The rules are those of ``lloyd``, but the runs share each pass over the
+    rows.  Returns the final centres of each run, and the sums of the rows
+    assigned to them.
+    """
+    runs = [np.array(start, float) for start in starts]
+    if not runs:
+        return []
+    data = df.select(*[element(features, i).alias(f"x{i}") for i in range(runs[0].shape[1])]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(iterations):
+            sums = _sums_of_runs(data, runs)
+            runs = [np.where(s.rows[:, None] > 0, s.total / np.maximum(s.rows, 1)[:, None], centres)
+                    for s, centres in zip(sums, runs)]
+        return [(centres.tolist(), s) for centres, s in zip(runs, _sums_of_runs(data, runs))]
+    finally:
+        data.unpersist()
+
+
 @dataclass
 class KMeansFit:
     """Centres, iterations used and training cost of an MLlib K-Means fit."""

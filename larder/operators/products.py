@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from larder.functions.values import present
+from larder.functions.timegrid import DAY_US, from_micros, micros
+from larder.functions.values import finite, present
+from larder.operators.sequence import with_previous
 from larder.sources.tables import overwrite
 
 # Physical limits of the nutrient columns: (column, upper bound or None).
@@ -57,6 +59,63 @@ def latest_per_code(df: DataFrame, code: str = "code", modified: str = "last_mod
         F.col(code), F.col("m.k").alias(key), F.col("m.t").alias(modified), "versions")
 
 
+def change_history(df: DataFrame, code: str = "code", modified: str = "last_modified_t", created: str = "created_t",
+                   key: str = "id", nutrients: Sequence[str] = tuple(name for name, _ in NUTRIENT_LIMITS)) -> DataFrame:
+    """Every version of a product: ``code, valid_from, valid_to, id, changed``.
+
+    A row counts from its modification time, or its creation where that is
+    missing; rows of one code and time are one version, the greatest id
+    standing for it.  ``changed`` names the nutrients that differ from the
+    version before (NULL and NaN are values of their own).  Neighbouring
+    versions are found within months first, so a code that very many products
+    share, such as an empty one, is spread over many tasks.
+    """
+    ordered = [c for c in df.columns if c in set(nutrients)]
+    versions = df.groupBy(code, micros(F.coalesce(modified, created)).alias("from_us")).agg(
+        F.max(F.struct(key, *ordered)).alias("version"))
+    month = 30 * DAY_US
+    after = with_previous(versions, [code], ts_us="from_us", values=("version",), bucket_us=month).drop("_bucket")
+    # The next version is the previous one on a clock that runs backwards.
+    both = with_previous(after.withColumn("back_us", -F.col("from_us")), [code], ts_us="back_us", values=(), bucket_us=month)
+    differs = [F.when(~F.col("version")[c].eqNullSafe(F.col("prev_version")[c]), F.lit(c)) for c in ordered]
+    changed = F.when(F.col("prev_from_us").isNull(), F.array().cast("array<string>")).otherwise(
+        F.array_compact(F.array(*differs)))
+    return both.select(code, from_micros("from_us").alias("valid_from"), from_micros(-F.col("prev_back_us")).alias("valid_to"),
+                       F.col("version")[key].alias(key), changed.alias("changed"))
+
+
+KJ_PER_KCAL = 4.184
+
+
+def repair_energy(df: DataFrame, kcal: str = "energy_kcal_100g", kj: str = "energy_100g") -> DataFrame:
+    """All rows with their kilocalories repaired from the kilojoules, and ``repair`` naming what was done.
+
+    ``filled``: the value was missing.  ``kilojoules``: it was given in
+    kilojoules.  ``thousandfold``: it was a thousand times too large.
+    ``none``: nothing to repair, or no usable kilojoules to go by.  Values
+    agree when they are at most one per cent apart; NaN counts as missing.
+    """
+    given, joules = (F.when(present(F.col(c)), F.col(c)) for c in (kcal, kj))
+    expected = joules / F.lit(KJ_PER_KCAL)
+
+    def close(x, y):
+        return F.abs(x - y) <= F.lit(0.01) * y
+
+    repair = (
+        F.when(~F.coalesce(finite(joules) & (joules > 0), F.lit(False)), "none")
+        .when(given.isNull(), "filled")
+        .when(close(given, joules), "kilojoules")
+        .when(close(given / 1000, expected), "thousandfold")
+        .otherwise("none")
+    )
+    value = (
+        F.when(F.col("repair").isin("filled", "kilojoules"), expected)
+        .when(F.col("repair") == "thousandfold", given / 1000)
+        .otherwise(given)
+    )
+    return df.withColumn("repair", repair).withColumn(kcal, value)
+
+
 def nutrient_failures(limits: Sequence[tuple[str, float | None]] = NUTRIENT_LIMITS):
     """``array<struct<column_name, value, reason>>`` of the failing checked values of a row.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.series import entry_of, render_series, series_key
-from larder.functions.timegrid import SECOND_US, from_micros, grid_times_covering, in_range, micros
+from larder.functions.timegrid import DAY_US, SECOND_US, from_micros, grid_times_covering, in_range, micros
 from larder.functions.values import present
 from larder.operators.sequence import BUCKET, with_bucket, with_previous
 
@@ -180,6 +180,27 @@ def counter_total(samples: DataFrame, by: list[str]) -> DataFrame:
     return paired.groupBy(*by).agg(F.sum(increase).alias("total"))
 
 
+def daily_usage(samples: DataFrame, longest_gap_s: float = 30.0) -> DataFrame:
+    """CPU hours and memory GiB-hours per namespace and UTC day, and its pods.
+
+    Each sample adds what its series used since the sample before: the
+    counter's increase for CPU, the previous value times the seconds since,
+    at most ``longest_gap_s``, for memory.  It counts on its own day.
+    """
+    paired = with_previous(dedupe_latest_value(samples, ["series"]), ["series"])
+    value, prev, metric = F.col("value"), F.col("prev_value"), F.col("series.metric")
+    seconds = (F.col("ts_us") - F.col("prev_ts_us")) / F.lit(float(SECOND_US))
+    cpu = F.when(metric == CPU, F.when(value < prev, value).otherwise(value - prev))
+    memory = F.when(metric == MEMORY, prev * F.least(seconds, F.lit(longest_gap_s)))
+    day = F.date_from_unix_date(F.floor(F.col("ts_us") / F.lit(DAY_US)).cast("int"))
+    per_pod = paired.groupBy("series.namespace", "series.pod", day.alias("day")).agg(
+        F.sum(cpu).alias("cpu"), F.sum(memory).alias("memory"))
+    total = lambda name, unit: F.coalesce(F.sum(name), F.lit(0.0)) / F.lit(unit)
+    return per_pod.groupBy("namespace", "day").agg(
+        F.count(F.lit(1)).alias("pods"), total("cpu", 3600.0).alias("cpu_hours"),
+        total("memory", 3600.0 * 2**30).alias("memory_gib_hours"))
+
+
 def reset_counts(samples: DataFrame) -> DataFrame:
     """Samples and resets (value below the previous sample's) per series."""
     keys = ["series", "namespace", "pod", "container"]

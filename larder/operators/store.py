@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.series import sorted_label_entries
 from larder.functions.timegrid import DAY_US, from_micros, micros
-from larder.functions.values import finite
+from larder.functions.values import finite, present
 
 STORE_COLUMNS = ["metric", "namespace", "pod", "container", "labels", "ts", "value", "day"]
 SAMPLE_KEY = ["metric", "namespace", "pod", "container", "labels", "ts"]
@@ -62,6 +62,46 @@ def ingest(samples: DataFrame, table: str, quarantine_table: str) -> None:
     clean.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").format("parquet").saveAsTable(table)
 
 
+def create(samples: DataFrame, table: str) -> None:
+    """Make a store that can take late samples from clean, distinct ``samples``; none of them is marked as backfilled."""
+    rows = samples.select(*SAMPLE_KEY, "value", F.lit(False).alias("backfilled"), utc_day().alias("day"))
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").format("parquet").saveAsTable(table)
+
+
+def backfill(spark: SparkSession, table: str, late: DataFrame, folder: str) -> list[date]:
+    """Merge late samples into a store made by ``create``; returns the days that changed hands.
+
+    Of a stored and a late sample with the same key the largest value stays;
+    ``backfilled`` marks samples that the store did not hold before.  Late
+    rows without a value are dropped.
+
+    The merged days are written below ``folder``, a new one for each run, and
+    the catalog is then pointed at them day by day.  A day is thus always
+    whole, a run that stops can be repeated, and merging the same rows again
+    changes nothing.  Days without late samples are neither read nor written.
+    The replaced files stay where they are.
+    """
+    late = late.where(present(F.col("value"))).withColumn("day", utc_day())
+    days = sorted(r["day"] for r in late.select("day").distinct().collect())
+    if not days:
+        return []
+    stored = spark.table(table).where(F.col("day").isin(days))
+    key = ["metric", "namespace", "pod", "container", "_entries", "ts", "day"]
+    entries = sorted_label_entries("labels").alias("_entries")
+    rows = stored.withColumn("_entries", entries).select(*key, "value", "backfilled").union(
+        late.withColumn("_entries", entries).select(*key, "value", F.lit(None).cast("boolean")))
+    merged = rows.groupBy(*key).agg(
+        F.max("value").alias("value"), F.coalesce(F.bool_or("backfilled"), F.lit(True)).alias("backfilled"))
+    merged = merged.withColumn("labels", F.map_from_entries("_entries")).select(*SAMPLE_KEY, "value", "backfilled", "day")
+    merged.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    for day in days:
+        partition = f"PARTITION (day = DATE'{day.isoformat()}')"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}/day={day.isoformat()}'")
+    spark.catalog.refreshTable(table)
+    return days
+
+
 def expired_days(spark: SparkSession, table: str, as_of_us: int, period_us: int) -> list:
     """Days whose samples all lie at or before ``as_of - period``.
 

@@ -157,6 +157,12 @@ def cpu_seconds_per_pod(spark: SparkSession, tables_dir: str) -> DataFrame:
         "namespace", "pod", F.col("total").alias("cpu_seconds"))
 
 
+def daily_usage_per_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU hours and memory GiB-hours of each namespace's main containers per day, to share out the cluster's cost."""
+    rows = S.select(_samples(spark, tables_dir), container=MAIN).where(F.col("metric").isin(S.MEMORY, S.CPU))
+    return S.daily_usage(S.keyed(rows))
+
+
 def scrape_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missed scrapes: gaps over 15 s between consecutive scrape times of a series."""
     return S.named(S.scrape_gaps(S.keyed(_samples(spark, tables_dir), valid_only=False)))

@@ -180,6 +180,40 @@ def cluster_product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def choose_segment_count(spark: SparkSession, tables_dir: str, counts: range = range(2, 11), steps: int = 20) -> DataFrame:
+    """Cost and silhouette of segmentations into two to ten segments, and which of them is best.
+
+    Each starts from its lowest-id rows.  The best is the smallest count whose
+    silhouette is within a millionth of the greatest.
+    """
+    feats = _features(spark, tables_dir)
+    lowest = clustering.lowest_id_centres(feats.rows, max(counts))
+    counts = [k for k in counts if k <= len(lowest)]
+    rows = []
+    for k, (centres, sums) in zip(counts, clustering.lloyd_runs(feats.rows, [lowest[:k] for k in counts], steps)):
+        score, segments = clustering.silhouette(seg.label(feats.table(), centres), feats.width)
+        rows.append((k, segments, float(sums.cost.sum()), score))
+    greatest = max((r[3] for r in rows if r[3] is not None), default=None)
+    best = next((r[0] for r in rows if r[3] is not None and r[3] >= greatest - 1e-6), None)
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows],
+                                 "k INT, segments INT, cost DOUBLE, silhouette DOUBLE, best BOOLEAN")
+
+
+def refit_segments_keep_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the segments and publish them under the numbers they had before.
+
+    The published table is replaced only once the renamed labels are stored.
+    """
+    feats, model = _lowest_id_model(spark, tables_dir)
+    published, renamed = fresh_path(spark, "products_clustered"), fresh_path(spark, "segments_renamed")
+    overwrite(seg.label(feats.table(), model.centres).select("id", "prediction"), published, distribute_by="id")
+    refitted = seg.cluster(feats.table()).predictions
+    overwrite(seg.keep_labels(refitted, spark.read.parquet(published)), renamed)
+    result = spark.read.parquet(renamed)
+    overwrite(result.select("id", "prediction"), published, distribute_by="id")
+    return result
+
+
 def publish_product_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the lowest-id labelling to the final clustered table after a preview."""
     feats, model = _lowest_id_model(spark, tables_dir)
@@ -219,6 +253,18 @@ def latest_product_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.latest_per_code(_products(spark, tables_dir))
 
 
+def product_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product code, when it was valid, and the nutrients it changed."""
+    return prod.change_history(_products(spark, tables_dir))
+
+
+def repair_energy_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired kilocalories of every product; the whole repaired table is written for the segmentation to read."""
+    target = fresh_path(spark, "products_repaired")
+    overwrite(prod.repair_energy(_products(spark, tables_dir)), target)
+    return spark.read.parquet(target).select("id", "energy_kcal_100g", "repair")
+
+
 def validate_product_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing (id, column) pairs; valid and quarantined rows are written to their tables."""
     df = _products(spark, tables_dir)

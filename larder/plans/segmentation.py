@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -144,6 +145,22 @@ def cluster(features: DataFrame, k: int = K, seed: int = 42, max_iter: int = 20,
         data.unpersist()
 
 
+def keep_labels(refitted: DataFrame, published: DataFrame, k: int = K) -> DataFrame:
+    """Rename the segments of a refit after the published ones: ``id, published, prediction``.
+
+    Of all one-to-one renamings within 0..k-1, the one that leaves most rows
+    with their published label is taken.  It is found on the k x k table of
+    how often each pair of labels meets; rows new since the last run have no
+    published label and no say.
+    """
+    both = refitted.select("id", F.col("prediction").alias("refit")).join(
+        published.select("id", F.col("prediction").alias("published")), "id", "left")
+    met = {(r["refit"], r["published"]): r["count"] for r in both.groupBy("refit", "published").count().collect()}
+    names = max(permutations(range(k)), key=lambda new: sum(met.get((old, name), 0) for old, name in enumerate(new)))
+    renamed = F.element_at(F.array(*map(F.lit, names)), F.col("refit") + 1)
+    return both.select("id", "published", renamed.alias("prediction"))
+
+
 def publish(predictions: DataFrame, target: str, n_preview: int = 5, parts: int | None = None) -> list:
     """Preview the lowest-id labels and copy the predictions unchanged to ``target``.
 
