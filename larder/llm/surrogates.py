@@ -23,7 +23,7 @@ NAME = r"\p{Lu}\p{L}+"
 #: How each kind of detail looks.  Tried in this order at every position.
 PATTERNS = {
     "email": r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"\b[0-9a-f]{32,}\b",
+    "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b",
     "ip": r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b",
     "card": r"\b[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}\b",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
@@ -55,9 +55,9 @@ def _look_alike(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), swap), "")
 
 
-def _invented(kind: Column, value: Column, role: Column, attempt: Column, key: str) -> Column:
-    """The surrogate that a detail gets at its so-many-th attempt."""
-    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, role, F.lower(value), attempt.cast("string")), 256)
+def _invented(kind: Column, value: Column, entity: Column, role: Column, attempt: Column, key: str) -> Column:
+    """The surrogate that a detail gets at its so-many-th attempt; ``value`` is one way it is written."""
+    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, role, entity, attempt.cast("string")), 256)
     more = F.substring(F.conv(F.substring(seed, 1, 12), 16, 10), F.lit(1), 2 * attempt)  # later attempts are longer
     hexes = F.array_join(F.transform(F.split(value, ""), lambda c, at: F.substring(F.lit("0123456789abcdef"), 1 + _number(seed, at, 16), F.lit(1))), "")
     head = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-])|)", 1)  # the country stays
@@ -84,6 +84,15 @@ def _same(kind: Column, value: Column) -> Column:
     return F.when(kind.isin("phone", "card"), F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value))
 
 
+def _written_like(kind: Column, value: Column, surrogate: Column) -> Column:
+    """The surrogate in the format of one mention: its separators between the digits, or all capitals."""
+    digits = F.regexp_replace(surrogate, "[^0-9]", "")
+    nth = lambda at: F.length(F.regexp_replace(F.substring(value, F.lit(1), at + 1), "[^0-9]", ""))
+    poured = F.array_join(F.transform(F.split(value, ""), lambda c, at: F.when(c.between("0", "9"), F.substring(digits, nth(at), F.lit(1))).otherwise(c)), "")
+    shouted = (value == F.upper(value)) & (value != F.lower(value))
+    return F.when(kind.isin("phone", "card"), poured).when(shouted, F.upper(surrogate)).otherwise(surrogate)
+
+
 def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every private detail in the texts: ``_key`` of the row, ``at`` (its place among the row's details), ``part``, ``kind``, ``role``, ``value``, ``entity``.
 
@@ -110,11 +119,11 @@ def choose_surrogates(found: DataFrame, key: str) -> DataFrame:
     Attempts that clash with another detail's surrogate, or with a detail that
     occurs, are repeated until none does.
     """
-    entities = materialise(found.groupBy("kind", "role", "entity").agg(F.min("value").alias("value")), "entities")
+    entities = materialise(found.groupBy("kind", "role", "entity").agg(F.max("value").alias("value")), "entities")  # small letters sort last
     real = entities.select("kind", F.col("entity").alias("taken")).distinct()
     state = entities.withColumn("attempt", F.lit(0))
     while True:
-        made = state.withColumn("surrogate", _invented(F.col("kind"), F.col("value"), F.col("role"), F.col("attempt"), key))
+        made = state.withColumn("surrogate", _invented(F.col("kind"), F.col("value"), F.col("entity"), F.col("role"), F.col("attempt"), key))
         made = made.withColumn("taken", _same(F.col("kind"), F.col("surrogate")))
         first = F.row_number().over(Window.partitionBy("kind", "taken").orderBy("attempt", "role", "entity"))
         made = made.withColumn("again", first > 1).join(real.withColumn("real", F.lit(True)), ["kind", "taken"], "left")
@@ -128,7 +137,8 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     """Return the rows with surrogates in their texts, and ``n_replaced``, how many details were replaced.
 
     E-mail addresses move to reserved example domains.  Phone and card numbers
-    keep their separators, and phones their country.  Names keep their script,
+    keep the separators of each mention, and phones their country.  What is
+    written in capitals stays in capitals.  Names keep their script,
     and the gender that their title tells.  Missing and clean texts stay as
     they are.  Repeated rows are treated alike.  A column already called
     ``n_replaced`` is replaced.
@@ -136,6 +146,7 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     rows = docs.drop("n_replaced").withColumn("_key", F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")))
     found = materialise(mentions(rows, text), "mentions")
     named = found.join(choose_surrogates(found, key), ["kind", "role", "entity"])
+    named = named.withColumn("surrogate", _written_like(F.col("kind"), F.col("value"), F.col("surrogate")))
     swaps = named.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("at", "part", "surrogate"))).alias("_swaps"))
     details, gaps = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.split(text, ANY, -1)
 

@@ -180,6 +180,16 @@ def test_surrogates_hide_details_and_keep_who_is_who(spark):
     assert len(set(found[6:])) == 100 and not set(found[6:]) & set(texts)
 
 
+def test_surrogates_follow_the_format_of_each_mention(spark):
+    # The address, card number and token are made up for this test.
+    token = "0123456789abcdef" * 2
+    texts = [f"a.b@mail.test 4111 1111 1111 1111 {token}", f"A.B@MAIL.TEST 4111111111111111 {token.upper()}!!"]
+    low, high = (r.text for r in surrogates.replace_private_details(table(spark, texts), "key").orderBy("doc_id").collect())
+    mail, *card, secret = low.split(" ")
+    assert high == f"{mail.upper()} {''.join(card)} {secret.upper()}!!"
+    assert low == low.lower() and [len(part) for part in card] == [4] * 4 and secret != token and "a.b@" not in mail
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     rng, parts = random.Random(1), {"xx": ["ka", "lo", "mi"], "yy": ["schu", "ber", "ent"], "zz": ["да", "не", "по"]}
     word = lambda lang: "".join(rng.choices(parts[lang], k=3))
