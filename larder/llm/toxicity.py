@@ -23,6 +23,7 @@ FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 TOXIC_SAMPLE = 3000  # texts the classifier is fitted on, about
 UNLABELLED_SAMPLE = 6000
+LEAST_TEXTS = 3  # toxic texts that hold a feature, for it to be used
 RATIO = 20  # a feature is used if toxic texts hold it so many times as often as clean ones
 
 
@@ -40,39 +41,45 @@ def _features(hasher: W.WordHasher, raw: list[bytes]) -> tuple[np.ndarray, np.nd
     return (W.mix(kinds) >> np.uint64(44)).astype(np.int32), words.first
 
 
-def _sampled(docs: DataFrame, wanted: int, text: str, key: str) -> list[np.ndarray]:
-    """The distinct features of about ``wanted`` whole texts, chosen by a hash of the key."""
+def _sampled(docs: DataFrame, wanted: int, text: str, key: str, useful: np.ndarray) -> list[np.ndarray]:
+    """The distinct ``useful`` features of about ``wanted`` whole texts, chosen by a hash of the key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = W.WordHasher(BEGINNINGS)
         for batch in W.slices(batches, text):
             kinds, first = _features(hasher, W.as_bytes(batch.column(text)))
-            found = [np.unique(kinds[:, a:b]).tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["found"])
+            sets = (np.unique(kinds[:, a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist()))
+            yield pa.RecordBatch.from_arrays([pa.array([found[useful[found]].tobytes() for found in sets], pa.binary())], names=["found"])
 
     share = wanted / max(1, docs.count())
     chosen = docs.where(F.pmod(F.xxhash64(key, F.lit("toxicity sample")), F.lit(1 << 30)) < share * (1 << 30)).select(text)
     return [np.frombuffer(found, np.int32) for found in sorted(row[0] for row in chosen.mapInArrow(run, "found binary").collect())]
 
 
+def _frequencies(rows: list[np.ndarray]) -> np.ndarray:
+    """How many of the texts hold each feature; counted text by text, so that the sample is never held twice."""
+    held = np.zeros(FEATURES, np.int64)
+    for found in rows:
+        held[found] += 1
+    return held
+
+
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 600, rate: float = 0.05, penalty: float = 0.0002, ridge: float = 0.0002) -> ToxicityModel:
     """Minimise the non-negative risk over sets of features; ``prior`` is the share of toxic text among the unlabelled."""
     weights = np.zeros(FEATURES, np.float32)
     if not toxic or not unlabelled:
         return ToxicityModel(weights, -1.0)
-    common = np.bincount(np.concatenate(toxic), minlength=FEATURES)
-    among = np.bincount(np.concatenate(unlabelled), minlength=FEATURES)
+    common, among = _frequencies(toxic), _frequencies(unlabelled)
     # Only features much more frequent in toxic text can speak for toxicity; how frequent they are in clean text
     # follows from the unlabelled texts less the toxic ones hidden there.
     clean = np.maximum(among / len(unlabelled) - prior * common / len(toxic), 0) / (1 - prior)
-    used = np.flatnonzero((common >= 3) & (common / len(toxic) > RATIO * (clean + 1 / len(unlabelled))))
+    used = np.flatnonzero((common >= LEAST_TEXTS) & (common / len(toxic) > RATIO * (clean + 1 / len(unlabelled))))
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
 
     def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        at = place[np.concatenate(rows)]
-        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        return row[at >= 0], at[at >= 0]
+        at = [found[found >= 0] for found in (place[row] for row in rows)]
+        return np.repeat(np.arange(len(rows)), [len(a) for a in at]), np.concatenate(at)
 
     sides = [(*matrix(rows), len(rows)) for rows in (toxic, unlabelled)]
     w, moment, scale = np.zeros(len(used) + 1), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -104,8 +111,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     """
     known = docs.select(key, text).join(labels.where(F.col(label).isNotNull()).select(key, label), key)
     prior = labels.agg(F.avg(label)).first()[0] or 0.0
-    toxic = _sampled(known.where(F.col(label) == 1), TOXIC_SAMPLE, text, key)
-    return train(toxic, _sampled(docs, UNLABELLED_SAMPLE, text, key), min(max(prior, 1e-3), 0.9))
+    toxic = _sampled(known.where(F.col(label) == 1), TOXIC_SAMPLE, text, key, np.ones(FEATURES, bool))
+    # Features that are rare in toxic text are never used, so the larger sample leaves them behind.
+    unlabelled = _sampled(docs, UNLABELLED_SAMPLE, text, key, _frequencies(toxic) >= LEAST_TEXTS)
+    return train(toxic, unlabelled, min(max(prior, 1e-3), 0.9))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
