@@ -5,8 +5,9 @@ trees groups similar sets: every node picks a few of the 32 minwise tokens of
 its members' signatures and sends each member to the child named by its own
 token, so two sets stay together with a chance that grows with their
 similarity.  A node with few members is compared exhaustively on one-bit
-minwise sketches; a larger one branches again.  Groups that look alike are then
-compared in full, on their whole shingle sets.
+minwise sketches; a larger one branches again, or is compared in pairs of
+blocks where that is less work.  Groups that look alike are then compared in
+full, on their whole shingle sets.
 
 Equal sets are collapsed before the trees, so thousands of exact copies cost
 as much as one document.  Pairs are compared inside a task and never emitted:
@@ -29,10 +30,11 @@ from larder.llm.staging import materialise
 TOKENS = 32  # minwise tokens kept for the trees
 SKETCH_BITS = 512  # one-bit minwise sketches
 TREES = 4
-BRANCHES = (2, 2)  # tokens picked at nodes of the first levels; further down one, so that close groups don't multiply
+BRANCHES = 2  # tokens picked at each node; with one, a similar pair would part for good within a few levels
 NODE_LIMIT = 1500  # members that one node compares exhaustively
 SMALL_GROUP = 64  # likely groups up to this size are merged across nodes
 DEEPEST = 8  # a node that is still larger after so many levels is compared block by block
+FIRST_BLOCKS = 4  # a node of the first level with up to so many blocks is, too; the number doubles with each level
 
 SIGNATURES = "id long, n_shingles long, set_a long, set_b long, tokens array<int>, sketch binary"
 
@@ -72,32 +74,40 @@ def signatures(docs: DataFrame, size: int, id_column: str = "doc_id", text: str
     return docs.select(id_column, text).mapInArrow(run, SIGNATURES)
 
 
-def _children(members: DataFrame, branches: int) -> DataFrame:
+def _children(members: DataFrame) -> DataFrame:
     """Send each member of a node to the children that the node's picked tokens name; columns ``node``, ``id``."""
-    picked = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(branches)]
+    picked = [F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int") for k in range(BRANCHES)]
     child = [F.xxhash64("node", pick, F.element_at("tokens", pick + 1)) for pick in picked]
     return members.select(F.explode(F.array_distinct(F.array(*child))).alias("node"), "id")
 
 
 def small_nodes(sets: DataFrame) -> DataFrame:
-    """Grow the trees over ``sets`` until every node is small; returns ``node``, ``id`` of nodes with company."""
+    """Grow the trees over ``sets`` until every node is small; returns ``node``, ``id`` of nodes with company.
+
+    A larger node whose members hardly part would send each of them down twice
+    as many paths at every level.  It is compared in pairs of blocks instead,
+    each half a node's limit: that finds every pair its branches could find.
+    """
     roots = F.explode(F.array(*[F.lit(1 << 40 | tree).cast("long") for tree in range(TREES)]))
     members, leaves = sets.select("id", "tokens", roots.alias("node")), []
+    blocks = F.ceil(F.col("count") / (NODE_LIMIT // 2)).cast("int")
+    block = F.pmod(F.xxhash64("id", F.lit("block")), "blocks").cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("node", F.least("block", other), F.greatest("block", other)))
     for depth in range(DEEPEST):
-        children = materialise(_children(members, BRANCHES[depth] if depth < len(BRANCHES) else 1), "nodes")
+        children = materialise(_children(members), "nodes")
         counts = materialise(children.groupBy("node").count().where("count > 1"), "node-sizes")
         small = counts.where(F.col("count") <= NODE_LIMIT)
         leaves.append(children.join(small.select("node"), "node", "left_semi"))
-        large = counts.where(F.col("count") > NODE_LIMIT)
+        large = counts.where(F.col("count") > NODE_LIMIT).withColumn("blocks", blocks)
         if large.isEmpty():
-            return _union(leaves)
+            break
+        in_blocks = F.lit(depth == DEEPEST - 1) | (F.col("blocks") <= FIRST_BLOCKS << depth)
+        dense = children.join(large.where(in_blocks).select("node", "blocks"), "node").withColumn("block", block)
+        leaves.append(dense.select(F.explode(pairs).alias("node"), "id"))
+        large = large.where(~in_blocks)
+        if large.isEmpty():
+            break
         members = children.join(large.select("node"), "node", "left_semi").join(sets.select("id", "tokens"), "id")
-    # What minwise tokens cannot tell apart is compared in pairs of blocks, each half a node's limit: no pair is lost.
-    blocks = F.ceil(F.col("count") / (NODE_LIMIT // 2)).cast("int")
-    block = F.pmod(F.xxhash64("id", F.lit("block")), "blocks").cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("node", F.least("block", other), F.greatest("block", other)))
-    dense = children.join(large.select("node", blocks.alias("blocks")), "node").withColumn("block", block)
-    leaves.append(dense.select(F.explode(pairs).alias("node"), "id"))
     return _union(leaves)
 
 

@@ -93,6 +93,24 @@ def test_crowded_nodes_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def crowd_on_one_template(pairs):
+    """Minwise tokens of forms with two usual answers at every place; rows 2k and 2k + 1 are about 80% alike."""
+    rng, rows = random.Random(8), []
+    for _ in range(pairs):
+        first = [2 * place + (rng.random() < 0.2) for place in range(near_duplicates.TOKENS)]
+        rows += [first, [token if rng.random() < 0.8 else rng.getrandbits(30) for token in first]]
+    return rows
+
+
+def test_close_pairs_meet_inside_a_crowd_on_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 20)
+    rows, nodes = crowd_on_one_template(300), {}
+    for row in near_duplicates.small_nodes(spark.createDataFrame(list(enumerate(rows)), "id long, tokens array<int>")).collect():
+        nodes.setdefault(row.id, set()).add(row.node)
+    apart = sum(not nodes.get(k, set()) & nodes.get(k + 1, set()) for k in range(0, len(rows), 2))
+    assert apart <= 3
+
+
 def test_repeated_lines_equal_a_plain_search(spark):
     rng, made = random.Random(2), []
     for _ in range(40):
