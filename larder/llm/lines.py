@@ -6,6 +6,8 @@ key that leaves out its place; a line with one word more shares a key with the
 whole of the shorter one.  Equal keys are joined, the word edit distance is
 verified, and the earliest line stays.
 
+Short lines are only compared as a whole, since one word is much of them.
+
 Only lines that can have such a neighbour emit keys.  One edit leaves the
 first or the last half of a line as it is, so a line whose halves occur in no
 other line is set aside first; this loses nothing.
@@ -18,11 +20,16 @@ from pyspark.sql import functions as F
 
 from larder.llm.staging import materialise
 
-MIN_WORDS = 7  # shorter lines repeat by chance and stay
+MIN_WORDS = 7  # shorter lines must be equal, as one changed word can make them another line
+SPACE = r"[\x20\x09-\x0D]+"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    """The words of a line; in scripts written without spaces, every letter counts as a word."""
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
+    parts = F.when(unspaced, F.split(line, f"{SPACE}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(line, SPACE))
+    return F.filter(parts, lambda word: word != "")
 
 
 def _halves(words: Column, size: Column) -> Column:
@@ -56,17 +63,18 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Find the lines of at least ``min_words`` words that an earlier line equals up to one word.
+    """Find the lines that an earlier line equals; from ``min_words`` words on, up to one word.
 
     Lines are ordered by document id and place in the text.  White space does
-    not count.  Returns the id and ``line_no`` (from 0) of every line to
+    not count, and blank lines stay.  Returns the id and ``line_no`` (from 0) of every line to
     remove.  Missing texts have no lines.  Ids are taken to be unique: of rows
     that repeat an id and a text, all keep or lose the same lines.
     """
     line = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    words = line.select("id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+    words = line.select("id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    halves = F.when(F.size("words") >= min_words, _halves(F.col("words"), F.size("words")))
     lines = materialise(
-        words.select(F.struct("id", "line_no").alias("at"), F.xxhash64("words").alias("line"), _halves(F.col("words"), F.size("words")).alias("halves")), "lines"
+        words.select(F.struct("id", "line_no").alias("at"), F.xxhash64("words").alias("line"), halves.alias("halves")), "lines"
     )
     firsts = materialise(lines.groupBy("line").agg(F.min("at").alias("at"), F.any_value("halves").alias("halves")), "first-lines")
     halves = firsts.select("line", F.explode("halves").alias("half"))

@@ -129,14 +129,18 @@ def test_repeated_lines_equal_a_plain_search(spark):
     seen, expected = [], set()
     for doc, text in enumerate(texts):
         for line, words in enumerate(w.split() for w in text.split("\n")):
-            if len(words) >= lines.MIN_WORDS:
-                if any(near(words, old) for old in seen):
-                    expected.add((doc, line))
-                seen.append(words)
+            if words in seen or len(words) >= lines.MIN_WORDS and any(near(words, old) for old in seen if len(old) >= lines.MIN_WORDS):
+                expected.add((doc, line))
+            seen.append(words)
     found = lines.repeated_lines(table(spark, texts)).collect()
     assert {(r.doc_id, r.line_no) for r in found} == expected
 
 
+def test_short_and_unspaced_lines_are_compared(spark):
+    texts = ["All rights reserved.\n\n今天早上我们一起去学校上课", "All rights  reserved.\n\n今天早上我们一起去公校上课", "All rights deserved.\n明天下雨"]
+    assert {(r.doc_id, r.line_no) for r in lines.repeated_lines(table(spark, texts)).collect()} == {(1, 0), (1, 2)}
+
+
 def test_quality_counts_and_outliers(spark):
     texts = [*odd_texts(4, 300), *(" ".join(f"{w}%%%" for w in random.Random(k).choices(WORDS, k=90)) for k in range(5))]
     found = {r.doc_id: r for r in quality.quality_verdicts(table(spark, texts)).collect()}
