@@ -19,11 +19,17 @@ from larder.llm.staging import materialise
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Signora|Г-жа|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor|Signor|Г-н|Господин"
 NAME = r"\p{Lu}\p{L}+"
+WORD = rf"(?<!\p{{L}}){NAME}"
+
+#: Beginnings by which services mark their keys and tokens; surrogates keep them.
+KEY_MARKS = r"AIza|gh[opsur]_|github_pat_|glpat-|hf_|npm_|xox[a-z]-|eyJ|[spr]k[-_](?=[A-Za-z_-]*[0-9])"
 
 #: How each kind of detail looks.  Tried in this order at every position.
 PATTERNS = {
     "email": r"[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b",
+    "secret": r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|A[KS]IA[0-9A-Z]{16})\b"
+    rf"|\b(?:{KEY_MARKS})[A-Za-z0-9_-]{{16,}}(?:\.[A-Za-z0-9_-]+)*"
+    r"|\b(?=[A-Za-z0-9]{32})(?=[A-Za-z]*[0-9])(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])[A-Za-z0-9]+\b",
     "ip": r"\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b",
     "card": r"\b[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}\b",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b|\b[0-9]{3}-[0-9]{3}-[0-9]{4}\b",
@@ -60,6 +66,8 @@ def _invented(kind: Column, value: Column, entity: Column, role: Column, attempt
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, role, entity, attempt.cast("string")), 256)
     more = F.substring(F.conv(F.substring(seed, 1, 12), 16, 10), F.lit(1), 2 * attempt)  # later attempts are longer
     hexes = F.array_join(F.transform(F.split(value, ""), lambda c, at: F.substring(F.lit("0123456789abcdef"), 1 + _number(seed, at, 16), F.lit(1))), "")
+    mark = F.regexp_extract(value, rf"^(A[KS]IA|{KEY_MARKS}|)", 1)
+    token = F.concat(mark, _look_alike(F.substring(value, F.length(mark) + 1, F.length(value)), seed))
     head = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-])|)", 1)  # the country stays
     host = F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), 1 + _number(seed, 99, 3))
     octets = F.concat_ws(".", *(_number(seed, k, 254) + 1 for k in range(4)))
@@ -75,7 +83,7 @@ def _invented(kind: Column, value: Column, entity: Column, role: Column, attempt
         .when(kind == "phone", F.concat(head, _look_alike(F.substring(value, F.length(head) + 1, F.length(value)), seed)))
         .when(kind == "card", _look_alike(value, seed))
         .when(kind == "person", F.when(value.rlike(r"\p{IsCyrillic}"), name(CYRILLIC, "ва", "в")).otherwise(name(LATIN, "na", "n")))
-        .otherwise(hexes)
+        .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), hexes).otherwise(token)
     )
 
 
@@ -99,7 +107,7 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     A personal name is one detail per word, so that "Mrs Ada Lovelace" and
     "Mrs Lovelace" stay one person; its title says the gender.
     """
-    found = docs.where(F.col(text).rlike("[@0-9]|" + PATTERNS["person"])).select(
+    found = docs.where(F.col(text).rlike(f"[@0-9]|{PATTERNS['secret']}|{PATTERNS['person']}")).select(
         "_key", F.posexplode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("at", "whole")
     ).withColumn("kind", _kind(F.col("whole")))
     names = F.slice(F.split("whole", " "), 2, 9)
@@ -139,13 +147,16 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     E-mail addresses move to reserved example domains.  Phone and card numbers
     keep the separators of each mention, and phones their country.  What is
     written in capitals stays in capitals.  Names keep their script,
-    and the gender that their title tells.  Missing and clean texts stay as
+    and the gender that their title tells; a name found after a title is replaced
+    wherever else the same text has it.  Missing and clean texts stay as
     they are.  Repeated rows are treated alike.  A column already called
     ``n_replaced`` is replaced.
     """
     rows = docs.drop("n_replaced").withColumn("_key", F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")))
     found = materialise(mentions(rows, text), "mentions")
     named = found.join(choose_surrogates(found, key), ["kind", "role", "entity"])
+    people = named.where("kind = 'person'").groupBy("_key", "entity").agg(F.min(F.struct("at", "part", "surrogate"))["surrogate"].alias("surrogate"))
+    people = people.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_people"))
     named = named.withColumn("surrogate", _written_like(F.col("kind"), F.col("value"), F.col("surrogate")))
     swaps = named.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("at", "part", "surrogate"))).alias("_swaps"))
     details, gaps = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.split(text, ANY, -1)
@@ -153,9 +164,18 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     def rebuilt(detail: Column, at: Column) -> Column:
         words = F.array_join(F.transform(F.filter("_swaps", lambda s: s["at"] == at), lambda s: s["surrogate"]), " ")
         title = F.regexp_extract(detail, rf"^((?:{FEMALE_TITLES}|{MALE_TITLES})\b\.? |)", 1)
-        return F.concat(F.element_at(gaps, at + 1), title, words)
+        return F.concat(title, words)
+
+    def renamed(word: Column) -> Column:
+        return _written_like(F.lit("person"), word, F.element_at("_people", F.lower(word)))
+
+    def without_names(gap: Column) -> Column:
+        words = F.regexp_extract_all(gap, F.lit(WORD), F.lit(0))
+        parts = F.zip_with(F.split(gap, WORD, -1), words, lambda before, word: F.concat(before, F.coalesce(renamed(word), word, F.lit(""))))
+        return F.when(F.col("_people").isNull(), gap).otherwise(F.array_join(parts, ""))
 
-    changed = F.concat(F.array_join(F.transform(details, rebuilt), ""), F.element_at(gaps, -1))
-    count = F.coalesce(F.size(F.array_distinct(F.transform("_swaps", lambda s: s["at"]))), F.lit(0))
-    joined = rows.join(swaps, "_key", "left").withColumn("n_replaced", F.when(F.col("_swaps").isNull(), 0).otherwise(count))
+    changed = F.array_join(F.zip_with(F.transform(gaps, without_names), F.transform(details, rebuilt), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    untitled = F.filter(F.regexp_extract_all(F.array_join(gaps, "\n"), F.lit(WORD), F.lit(0)), lambda word: F.element_at("_people", F.lower(word)).isNotNull())
+    count = F.size(F.array_distinct(F.transform("_swaps", lambda s: s["at"]))) + F.when(F.col("_people").isNull(), 0).otherwise(F.size(untitled))
+    joined = rows.join(swaps.join(people, "_key", "left"), "_key", "left").withColumn("n_replaced", F.when(F.col("_swaps").isNull(), 0).otherwise(count))
     return joined.withColumn(text, F.when(F.col("_swaps").isNotNull(), changed).otherwise(F.col(text))).select(*docs.drop("n_replaced").columns, "n_replaced")

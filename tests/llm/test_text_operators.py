@@ -212,6 +212,19 @@ def test_surrogates_follow_the_format_of_each_mention(spark):
     assert low == low.lower() and [len(part) for part in card] == [4] * 4 and secret != token and "a.b@" not in mail
 
 
+def test_untitled_names_and_marked_keys_are_replaced(spark):
+    # The person and the keys are made up for this test.
+    keys = ["AKIA" + "Q7" * 8, "ghp_" + "aB3x" * 9, "sk-" + "Zk9w" * 6, "Xy7" * 12]
+    texts = ["Ada came. Mrs Ada Lovelace called. Lovelace said: LOVELACE's, not Lovelaces.", " ".join(keys)]
+    person, secrets = surrogates.replace_private_details(table(spark, texts), "key").orderBy("doc_id").collect()
+    first, last = person.text.split(" ")[3:5]
+    assert person.text == f"{first} came. Mrs {first} {last} called. {last} said: {last.upper()}'s, not Lovelaces."
+    assert "Ada" not in (first, last) and (person.n_replaced, secrets.n_replaced) == (4, 4)
+    found = secrets.text.split(" ")
+    assert [len(k) for k in found] == [len(k) for k in keys] and not set(found) & set(keys)
+    assert [k[:n] for k, n in zip(found, (4, 4, 3))] == ["AKIA", "ghp_", "sk-"]
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     rng, parts = random.Random(1), {"xx": ["ka", "lo", "mi"], "yy": ["schu", "ber", "ent"], "zz": ["да", "не", "по"]}
     word = lambda lang: "".join(rng.choices(parts[lang], k=3))
