@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, language, lines, mixing, near_duplicates, nearest, quality, shards, surrogates, toxicity
+from larder.llm import bpe, filter_audit, importance, language, lines, mixing, near_duplicates, nearest, quality, shards, surrogates, toxicity
 from larder.llm.staging import materialise
 from larder.session import fresh_path, read_table
 
@@ -99,3 +99,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = materialise(rows.select("vec_id", whole.alias("embedding")), "vectors")
     found = nearest.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the tenth that is drawn for it."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in each of the 120 orders they can run in."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit(filter_audit.mask_counts(docs, labels))
