@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, filter_audit, importance, language, lines, mixing, near_duplicates, nearest, quality, shards, surrogates, toxicity
+from larder.llm import bpe, filter_audit, importance, language, language_model, lines, mixing, near_duplicates, nearest, quality, shards, surrogates, toxicity
 from larder.llm.staging import materialise
 from larder.session import fresh_path, read_table
 
@@ -110,3 +110,13 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five filters remove from each source in each of the 120 orders they can run in."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return filter_audit.audit(filter_audit.mask_counts(docs, labels))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a language model that never saw a seventh of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(_crc("doc_id"), F.lit(7)) == 2
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
