@@ -10,7 +10,9 @@ Short lines are only compared as a whole, since one word is much of them.
 
 Only lines that can have such a neighbour emit keys.  One edit leaves the
 first or the last half of a line as it is, so a line whose halves occur in no
-other line is set aside first; this loses nothing.
+other line is set aside first.  It also leaves three of a line's quarters as
+they are, so a line only emits keys for a quarter around which another line is
+equal.  Neither loses anything.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.staging import materialise
+from larder.llm.words import WORD
 
 MIN_WORDS = 7  # shorter lines must be equal, as one changed word can make them another line
+LONGER, WHOLE = 1, 2  # what a key stands for, if not a line with one place left out
 SPACE = r"[\x20\x09-\x0D]+"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
@@ -40,18 +44,25 @@ def _halves(words: Column, size: Column) -> Column:
     return F.array_distinct(F.array(*(F.xxhash64(F.lit(end), n, part(n, end)) for n, end in ends)))
 
 
-def _neighbours(hashes: Column) -> Column:
-    """Every key of a line of hashed words: ``key``, and its ``role`` (place left out, whole line, or one word shorter)."""
+def _quarters(hashes: Column) -> Column:
+    """The quarters of a line of hashed words that an edit may change: a hash of all ``around`` it, and its places from ``begin`` to ``end``.
 
-    def without(at: Column) -> Column:
-        left, right = F.slice(hashes, F.lit(1), at), F.slice(hashes, at + 2, F.size(hashes))
-        return F.array(
-            F.struct(F.xxhash64(at, left, right).alias("key"), F.lit("place").alias("role")),
-            F.struct(F.xxhash64(F.lit(-1), left, right).alias("key"), F.lit("longer").alias("role")),
-        )
+    A line meets others of its length, and as the ``longer`` one those with a word less.
+    """
+
+    def quarter(j: int, longer: int) -> Column:
+        length = F.size(hashes) - longer  # of the shorter line
+        begin, after = F.floor(length * j / 4).cast("int"), F.floor(length * (j + 1) / 4).cast("int")
+        left, right = F.slice(hashes, F.lit(1), begin), F.slice(hashes, after + 1 + longer, length - after)
+        return F.struct(F.xxhash64(length, F.lit(j), left, F.lit(0), right).alias("around"), F.lit(bool(longer)).alias("longer"), begin.alias("begin"), (after - 1 + longer).alias("end"))
+
+    return F.array(*(quarter(j, longer) for longer in (0, 1) for j in range(4)))
 
-    whole = F.array(F.struct(F.xxhash64(F.lit(-1), hashes).alias("key"), F.lit("whole").alias("role")))
-    return F.concat(F.flatten(F.transform(F.sequence(F.lit(0), F.size(hashes) - 1), without)), whole)
+
+def _variants(hashes: Column, longer: Column, begin: Column, end: Column) -> Column:
+    """The keys of a line without one word, for the words from ``begin`` to ``end``; a key that shall meet a whole line names no place."""
+    key = lambda at: F.xxhash64(F.when(longer, -1).otherwise(at), F.slice(hashes, F.lit(1), at), F.slice(hashes, at + 2, F.size(hashes)))
+    return F.transform(F.sequence(begin, end), key)
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -71,7 +82,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     that repeat an id and a text, all keep or lose the same lines.
     """
     line = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    words = line.select("id", "line_no", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    words = line.where(F.col("line").rlike(WORD)).select("id", "line_no", _words(F.col("line")).alias("words"))
     halves = F.when(F.size("words") >= min_words, _halves(F.col("words"), F.size("words")))
     lines = materialise(
         words.select(F.struct("id", "line_no").alias("at"), F.xxhash64("words").alias("line"), halves.alias("halves")), "lines"
@@ -85,10 +96,20 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     found = fetched.select(F.col("p.line").alias("line"), F.struct("id", "p.line_no").alias("at"), _words(F.element_at("all", F.col("p.line_no") + 1)).alias("words"))
     # The hashes are stored, as every key of a line goes through them again.
     texts = materialise(found.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).dropDuplicates(["line"]), "suspect-lines")
-    keys = materialise(texts.select(F.struct("at", "line").alias("me"), F.explode(_neighbours(F.col("hashes"))).alias("k")).select("me", "k.key", "k.role"), "line-keys")
-    of = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.col("me")))
-    groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), of("whole").alias("whole"), of("place", "longer").alias("other")).where("n > 1")
-    partner = F.when(F.col("role") == "longer", F.col("whole")).otherwise(F.col("other"))
+    quarters = texts.select("line", F.explode(_quarters(F.col("hashes"))).alias("q")).select("line", "q.*")
+    around = quarters.groupBy("around").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("around")
+    parts = quarters.join(around, "around", "left_semi").select(F.col("line").alias("own"), "longer", "begin", "end").distinct()
+    me = F.struct("at", "line").alias("me")
+    variants = texts.join(parts, F.col("line") == F.col("own")).select(
+        me, F.col("longer").cast("int").alias("role"), F.explode(_variants(*map(F.col, ("hashes", "longer", "begin", "end")))).alias("key")
+    )
+    whole = texts.select(me, F.lit(WHOLE).alias("role"), F.xxhash64(F.lit(-1), "hashes").alias("key"))
+    keys = materialise(variants.union(whole), "line-keys")
+    of = lambda role: F.min(F.when(role, F.col("me")))
+    groups = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), of(F.col("role") == WHOLE).alias("whole"), of(F.col("role") != WHOLE).alias("other")
+    ).where("n > 1")
+    partner = F.when(F.col("role") == LONGER, F.col("whole")).otherwise(F.col("other"))
     near = keys.join(groups, "key").select("me", partner.alias("partner")).where("partner.at < me.at").distinct()
     near = near.join(texts.select(F.col("line").alias("x"), F.col("words").alias("a")), F.col("me.line") == F.col("x"))
     near = near.join(texts.select(F.col("line").alias("y"), F.col("words").alias("b")), F.col("partner.line") == F.col("y"))
