@@ -45,6 +45,45 @@ def lowest_id_centres(df: DataFrame, k: int, features: str = "features", key: st
     return [list(r[features]) for r in rows]
 
 
+def repeatable_starts(df: DataFrame, k: int, seed: int = 0, rounds: int = 3, features: str = "features",
+                      key: str = "id") -> list[tuple[int, list[float]]]:
+    """Up to ``k`` rows, as (key, features), to start a clustering from: well spread, and the same however ``df`` is partitioned.
+
+    k-means||: each round draws rows in proportion to their squared distance
+    from those drawn so far.  The draw takes the rows whose waiting times,
+    exponential with that rate and made from a hash of the key, end first, so
+    it depends on the rows alone and needs no total.  Of the few rows drawn,
+    weighted by the rows nearest to each, those are kept that lower the cost
+    most.  No two have equal features.
+    """
+    first = df.orderBy(F.xxhash64(key, F.lit(seed)), key).select(key, features).limit(1).collect()
+    drawn = {tuple(row[features]): row[key] for row in first}
+    turn = 0
+    while drawn and (turn < rounds or len(drawn) < k):
+        turn += 1
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed + turn)), 11) + F.lit(0.5)) * F.lit(2.0**-53)
+        away = df.select(key, features, nearest_centre(features, list(drawn))["distance"].alias("away"), uniform.alias("u"))
+        found = away.where("away > 0").orderBy(-F.log("u") / F.col("away"), key).select(key, features).limit(2 * k).collect()
+        if not found:
+            break
+        for row in found:
+            drawn.setdefault(tuple(row[features]), row[key])
+    if not drawn:
+        return []
+    points, weights = np.array(list(drawn)), np.zeros(len(drawn))
+    for row in df.groupBy(nearest_centre(features, list(drawn))["prediction"].alias("p")).count().collect():
+        weights[row["p"]] = row["count"]
+    apart = ((points[:, None] - points) ** 2).sum(2)
+    left, starts = np.full(len(points), np.inf), []
+    for _ in range(min(k, len(points))):
+        cost = (np.minimum(left[:, None], apart) * weights[:, None]).sum(0)
+        cost[starts] = np.inf
+        starts.append(int(cost.argmin()))
+        left = np.minimum(left, apart[:, starts[-1]])
+    keys = list(drawn.values())
+    return [(keys[i], points[i].tolist()) for i in starts]
+
+
 @dataclass
 class LloydIteration:
     """One Lloyd step: rows assigned to the previous centres, and the new centres."""

@@ -11,7 +11,10 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from larder.functions.timegrid import DAY_US, from_micros, micros
 from larder.functions.values import finite, present
+from larder.operators.features import NUTRIENTS, fit_scaler, z_score
+from larder.operators.neighbours import nearest_in_group
 from larder.operators.sequence import with_previous
+from larder.session import stored
 from larder.sources.tables import overwrite
 
 # Physical limits of the nutrient columns: (column, upper bound or None).
@@ -29,6 +32,8 @@ NUTRIENT_LIMITS = (
     ("sodium_100g", None),
 )
 
+GRADES = ("a", "b", "c", "d", "e")  # best first
+
 
 def exact_copies(df: DataFrame, key: str = "id") -> DataFrame:
     """Groups of two or more rows equal in every column but ``key``.
@@ -200,3 +205,29 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float], ra
             structs.append(F.struct(F.lit(c).alias("feature"), F.lit(float(q)).alias("q"),
                                     F.col(f"p{i}")[j].alias("value")))
     return wide.select(F.inline(F.array(*structs)))
+
+
+def better_alternatives(df: DataFrame, features: Sequence[str] = NUTRIENTS, category: str = "categories_tags",
+                        grade: str = "nutriscore_grade", key: str = "id") -> DataFrame:
+    """For each product the most similar one of its category with a better grade: ``id, alternative_id, distance``.
+
+    Similar means the smallest squared distance between standardised
+    features.  Products without a category or a grade from a to e, with a
+    missing feature or with an impossible nutrient take no part, and products
+    that nothing in their category beats are left out.
+    """
+    ok = F.col(category).isNotNull() & F.col(grade).isin(*GRADES) & (F.size(nutrient_failures()) == 0)
+    for name in features:
+        ok = ok & present(F.col(name))
+    place = F.array_position(F.array(*map(F.lit, GRADES)), F.col(grade)).cast("int")
+    rated = stored(df.where(ok).select(key, category, place.alias("grade"), *features), "rated-products")
+    stats = [] if rated.isEmpty() else fit_scaler(rated, features)
+    axes = [f"x{i}" for i in range(len(stats))]
+    if not axes:
+        return rated.select(key, F.col(key).alias("alternative_id"), F.lit(0.0).alias("distance"))
+    points = rated.select(key, category, "grade", *(z_score(F.col(s.feature), s).alias(x) for s, x in zip(stats, axes)))
+    # A product competes in the group of every grade below its own.
+    below = F.explode(F.sequence(F.col("grade") + 1, F.lit(len(GRADES)))).alias("grade")
+    better = points.where(F.col("grade") < len(GRADES)).select(key, category, below, *axes)
+    found = nearest_in_group(points.where(F.col("grade") > 1), better, [category, "grade"], axes, key)
+    return found.select(key, F.col("match").alias("alternative_id"), "distance")

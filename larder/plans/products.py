@@ -180,6 +180,12 @@ def cluster_product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def repeatable_segment_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five well-spread feature rows to start the clustering from, the same however the table is stored."""
+    starts = clustering.repeatable_starts(_features(spark, tables_dir).rows, seg.K)
+    return spark.createDataFrame([(i, key, centre) for i, (key, centre) in enumerate(starts)], "cluster INT, id BIGINT, centre ARRAY<DOUBLE>")
+
+
 def choose_segment_count(spark: SparkSession, tables_dir: str, counts: range = range(2, 11), steps: int = 20) -> DataFrame:
     """Cost and silhouette of segmentations into two to ten segments, and which of them is best.
 
@@ -265,6 +271,11 @@ def repair_energy_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("id", "energy_kcal_100g", "repair")
 
 
+def suggest_better_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the most similar one of its category with a better Nutri-Score grade."""
+    return prod.better_alternatives(_products(spark, tables_dir))
+
+
 def validate_product_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing (id, column) pairs; valid and quarantined rows are written to their tables."""
     df = _products(spark, tables_dir)

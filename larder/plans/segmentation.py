@@ -74,6 +74,13 @@ def segment_from_lowest_ids(features: DataFrame, k: int = K, steps: int = LLOYD_
     return clustering.lloyd(features, initial, steps, features=column)
 
 
+def segment_from_spread_starts(features: DataFrame, k: int = K, steps: int = LLOYD_STEPS, seed: int = 0,
+                               column: str = "features") -> clustering.LloydResult:
+    """Lloyd's algorithm from well-spread starts; the same rows give the same segments, however they are stored."""
+    starts = clustering.repeatable_starts(features, k, seed, features=column)
+    return clustering.lloyd(features, [centre for _, centre in starts], steps, features=column)
+
+
 def label(features: DataFrame, centres: Sequence[Sequence[float]], column: str = "features",
           distance: str | None = None) -> DataFrame:
     """Feature rows with ``prediction``, the nearest centre (and its squared ``distance``)."""

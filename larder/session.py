@@ -41,3 +41,10 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and return the written table, so that later steps don't compute it again."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
