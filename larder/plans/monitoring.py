@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.timegrid import DAY_US, MINUTE_US, SECOND_US, from_micros, to_micros
-from larder.functions.series import legend
+from larder.functions.timegrid import DAY_US, MINUTE_US, SECOND_US, from_micros, in_range, micros, to_micros
+from larder.functions.series import entry_of, legend
 from larder.functions.values import present
 from larder.operators import relabel, store
 from larder.operators import samples as S
+from larder.operators import windows as W
 from larder.session import fresh_path, read_table
 
 # Dashboard time range (start, end] and the retention setting of the store.
@@ -134,6 +135,22 @@ def node_memory_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(agg).select("node", "t", "series", "memory_bytes")
 
 
+def rolling_day_node_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's highest memory and CPU use over the last 24 hours, at every minute."""
+    start, end = _range()
+    memory = node_memory_profile(spark, tables_dir).select("node", micros("t").alias("t_us"), F.col("memory_bytes").alias("peak_memory_bytes"))
+    rates = _cpu_rates(spark, tables_dir, start, end).groupBy(entry_of(F.col("series"), "instance").alias("node"), "t_us")
+    both = memory.unionByName(rates.agg(F.sum("rate").alias("peak_cpu_cores")), allowMissingColumns=True)
+    peaks = W.rolling_peaks(both, ["node"], ["peak_memory_bytes", "peak_cpu_cores"], DAY_US)
+    return _t(peaks.where(in_range(F.col("t_us"), start, end))).select("node", "t", "peak_memory_bytes", "peak_cpu_cores")
+
+
+def cpu_busy_periods(spark: SparkSession, tables_dir: str, cores: float = 1.0) -> DataFrame:
+    """Periods in which a main container used more than one core, with breaks of up to a minute."""
+    rates = _cpu_rates(spark, tables_dir, *_range())
+    return S.named(W.busy_periods(rates, cores, MINUTE_US, ["series", "namespace", "pod"]))
+
+
 def downsample_memory_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per memory series and minute: min, max, mean and count of its samples."""
     rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.timegrid import SECOND_US, micros
+from larder.functions.timegrid import SECOND_US, micros, to_micros
+from larder.operators.windows import load_during, overlapping
 from larder.plans import monitoring
 from larder.session import read_table
 
@@ -36,6 +37,18 @@ def step_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(d).alias("min_seconds"), F.max(d).alias("max_seconds"))
 
 
+def node_load_during_pods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How loaded a node was while each pod ran on it, and how many other pods ran there meanwhile."""
+    end = F.coalesce(micros("finished_at"), F.lit(to_micros(monitoring.RANGE_END)))
+    runs = _pods(spark, tables_dir).where(F.col("node").isNotNull()).select(
+        "namespace", "pod", "node", micros("started_at").alias("start_us"), end.alias("end_us"))
+    profile = monitoring.node_memory_profile(spark, tables_dir).withColumn("t_us", micros("t"))
+    loads = load_during(runs, profile, "pod", "node", "memory_bytes")
+    return loads.join(overlapping(runs, "pod", "node"), "pod").select(
+        "namespace", "pod", "node", F.col("rows").alias("minutes"), F.col("mean").alias("avg_memory_bytes"),
+        F.col("peak").alias("max_memory_bytes"), F.col("others").alias("other_pods"))
+
+
 def workflow_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far every workflow run got, its attempts, its time span and its outcome."""
     pods = _pods(spark, tables_dir).where(F.col("run_id").isNotNull())
