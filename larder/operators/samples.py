@@ -19,7 +19,7 @@ values, so no single series or pod lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.series import entry_of, render_series, series_key
@@ -30,6 +30,7 @@ from larder.operators.sequence import BUCKET, with_bucket, with_previous
 MEMORY = "container_memory_working_set_bytes"
 CPU = "container_cpu_usage_seconds_total"
 SCRAPE_INTERVAL_US = 10 * SECOND_US
+SKETCH_BITS = 14  # a sketch has so many bits of places: a standard error of 0.8 per cent
 
 
 def select(df: DataFrame, metric: str | None = None, container: str | None = None,
@@ -276,6 +277,24 @@ def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(series_key(), rsd).cast("bigint").alias("series_estimate"))
 
 
+def daily_series_sketches(df: DataFrame) -> DataFrame:
+    """One small sketch of the distinct series of each UTC ``day``; sketches can be merged."""
+    day = F.date_from_unix_date(F.floor(micros("ts") / F.lit(DAY_US)).cast("int"))
+    return df.select(day.alias("day"), F.xxhash64(series_key()).alias("series")).groupBy("day").agg(
+        F.hll_sketch_agg("series", SKETCH_BITS).alias("sketch"))
+
+
+def series_per_span(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct series of every span between two days with samples, within about one per cent.
+
+    A series active on several days counts once, as sketches are merged and
+    not their estimates.
+    """
+    ends = sketches.select(F.col("day").alias("first_day")).join(sketches, F.col("first_day") <= F.col("day"))
+    merged = F.hll_union_agg("sketch").over(Window.partitionBy("first_day").orderBy("day"))
+    return ends.select("first_day", F.col("day").alias("last_day"), F.hll_sketch_estimate(merged).alias("series_estimate"))
+
+
 def downsample(samples: DataFrame, bucket_us: int = 60 * SECOND_US) -> DataFrame:
     """Min, max, mean and count per series and bucket ``[minute, minute + 60 s)``.
 

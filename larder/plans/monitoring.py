@@ -17,7 +17,7 @@ from larder.functions.values import present
 from larder.operators import relabel, store
 from larder.operators import samples as S
 from larder.operators import windows as W
-from larder.session import fresh_path, read_table
+from larder.session import fresh_path, read_table, stored
 
 # Dashboard time range (start, end] and the retention setting of the store.
 RANGE_START = "2026-02-02T00:00:00Z"
@@ -151,6 +151,11 @@ def cpu_busy_periods(spark: SparkSession, tables_dir: str, cores: float = 1.0) -
     return S.named(W.busy_periods(rates, cores, MINUTE_US, ["series", "namespace", "pod"]))
 
 
+def approx_series_per_day_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct series of every span of days, from one stored sketch per day."""
+    return S.series_per_span(stored(S.daily_series_sketches(_samples(spark, tables_dir)), "series-sketches"))
+
+
 def downsample_memory_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per memory series and minute: min, max, mean and count of its samples."""
     rows = S.select(_samples(spark, tables_dir), metric=S.MEMORY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import all_present
 from larder.operators import clustering, products as prod
-from larder.operators.features import NUTRIENTS, stats_frame
+from larder.operators.features import NUTRIENTS, add_batches, stats_frame
 from larder.operators.prepare import drop_incomplete, preview
 from larder.plans import segmentation as seg
 from larder.session import fresh_path, read_table
@@ -77,6 +77,13 @@ def fit_feature_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats_frame(feats.rows, feats.stats)
 
 
+def update_feature_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaler statistics as they stood after each month's new products, from stored monthly sums."""
+    clean = drop_incomplete(_products(spark, tables_dir))
+    month = F.trunc("created_t", "month")
+    return add_batches(clean, fresh_path(spark, "scaler"), month, NUTRIENTS).withColumnRenamed("batch", "month")
+
+
 def build_product_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised ``(id, features)`` rows, written to the features table and read back."""
     feats = _features(spark, tables_dir)

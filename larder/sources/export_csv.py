@@ -10,9 +10,10 @@ driver-side values are the header's column names and their inferred types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"  # byte order mark some exports start with
@@ -198,3 +199,35 @@ def typed_records(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     recs = records(lines, len(schema.names))
     cols = [F.col(f"c{i}").cast(t).alias(n) for i, (n, t) in enumerate(zip(schema.names, schema.types))]
     return recs.select(*cols)
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together: ``file_name``, ``first_line``, ``lines`` and ``record``.
+
+    A line feed inside quotes belongs to the field, so a record begins where
+    an even number of quotes lies before.  Quotes are counted within blocks of
+    lines, and each block goes on from the count of the blocks before, so a
+    file of any length is spread over many tasks.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    block = F.floor(F.col("line_no") / LINE_BLOCK)
+    rows = lines.select("file_name", "line_no", "line", quotes.alias("quotes"), block.alias("block"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file_name", "block").orderBy("line_no")
+    totals = rows.groupBy("file_name", "block").agg(F.sum("quotes").alias("n"))
+    totals = totals.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = F.col("before") + F.coalesce(F.sum("quotes").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = rows.join(totals, ["file_name", "block"]).withColumn("start", F.when(before % 2 == 0, F.col("line_no")))
+    # The lines at the head of a block may belong to a record that began in an earlier one.
+    last = marked.groupBy("file_name", "block").agg(F.max("start").alias("start")).select("file_name", "block", F.max("start").over(earlier).alias("open"))
+    owned = marked.withColumn("own", F.max("start").over(inside)).join(last, ["file_name", "block"])
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return owned.groupBy("file_name", F.coalesce("own", "open").alias("first_line")).agg(parts.alias("parts")).select(
+        "file_name", "first_line", F.size("parts").cast("long").alias("lines"), F.array_join("parts.line", "\n").alias("record"))
+
+
+def multiline_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records whose quoted fields may hold line breaks, as text columns; empty fields are NULL, all others exactly as written."""
+    fields = F.from_csv("record", _string_schema(len(names)), CSV_OPTIONS | {"multiLine": "true"}).alias("r")
+    return join_lines(lines).select("file_name", "first_line", "lines", fields).select(
+        "file_name", "first_line", "lines", *(F.nullif(F.col(f"r.c{i}"), F.lit("")).alias(name) for i, name in enumerate(names)))
