@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from larder.llm.staging import materialise
 from larder.llm.words import count_words
 
-BLOCK_WORDS = 256
+MOST_BLOCK_WORDS = 256
+LEAST_BLOCKS = 16  # blocks are so small that the smallest target has so many
 MOST_REPEATS = 3
 SLICES = 1024  # each source's order is summed in so many parts, so that a large source is not one task
 
@@ -66,12 +67,15 @@ def block_quotas(targets: DataFrame, blocks: Column, shards: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...], shards: int = 8, seed: int = 0, id_column: str = "doc_id", text: str = "text", source: str = "source",
-    block_words: int = BLOCK_WORDS,
+    block_words: int = MOST_BLOCK_WORDS,
 ) -> DataFrame:
-    """Say how many words of each document the mix takes.
+    """Say how many words of each document the mix takes, and for which shards.
 
-    Returns the id, ``source``, ``size`` (words), ``source_size``, ``target``
-    and ``taken`` (repeats counted).  The mix is as large as the input.  A
+    Returns the id, ``source``, ``size`` (words), ``source_size``, ``target``,
+    ``taken`` (repeats counted) and ``shards``, where each repeat begins.  Every
+    shard takes its own quota of each source, one after the other in the
+    seeded order.  The mix is as large as the input.  Blocks have at most
+    ``block_words`` words, and fewer where a target is small.  A
     source with fewer words than its quota is gone through again, at most
     three times in all.  Texts without words have size 0 and nothing taken.
     The same rows, seed and block size give the same mix.
@@ -81,13 +85,16 @@ def mix_sources(
     sized = materialise(sized.withColumn("slice", F.pmod("order", F.lit(SLICES))), "sizes")
     slices = materialise(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slices")
     targets = materialise(target_sizes(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights), "targets")
-    total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
-    quotas = block_quotas(targets, F.lit(round(total / block_words)), shards).groupBy("place").agg(F.sum("quota").alias("quota"))
-    words = F.least(F.coalesce("quota", F.lit(0)) * block_words, F.col("source_size") * MOST_REPEATS)
-    plan = targets.join(quotas, "place", "left").select(F.col("source").alias("_source"), "source_size", "target", words.alias("words"))
+    total, least = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    block = max(1, min(block_words, int((least or 0) / LEAST_BLOCKS)))
+    held = F.sum("quota").over(Window.partitionBy("place").orderBy("shard")) * block
+    quotas = block_quotas(targets, F.lit(round(total / block)), shards).select("place", held.alias("words"))
+    quotas = quotas.groupBy("place").agg(F.max("words").alias("words"), F.array_sort(F.collect_list("words")).alias("ends"))  # one per shard
+    words = F.least(F.coalesce("words", F.lit(0)), F.col("source_size") * MOST_REPEATS)
+    plan = targets.join(quotas, "place", "left").select(F.col("source").alias("_source"), "source_size", "target", words.alias("words"), "ends")
     before = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
     offsets = slices.select("source", "slice", before.alias("before")).join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("source").alias("_source"), F.col("slice").alias("_slice"), "before", "source_size", "target", "words"
+        F.col("source").alias("_source"), F.col("slice").alias("_slice"), "before", "source_size", "target", "words", "ends"
     )
     inside = Window.partitionBy("source", "slice").orderBy("order", id_column).rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("end", F.sum("size").over(inside)).join(
@@ -96,4 +103,9 @@ def mix_sources(
     whole = F.greatest("source_size", F.lit(1))
     passes, rest = F.floor(F.col("words") / whole), F.col("words") % whole
     partly = F.greatest(F.least(F.col("before") + F.col("end"), rest) - (F.col("before") + F.col("end") - F.col("size")), F.lit(0))
-    return placed.select(id_column, "source", "size", "source_size", "target", (passes * F.col("size") + partly).cast("long").alias("taken"))
+    begin = F.col("before") + F.col("end") - F.col("size")
+    repeats = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda k: begin + k * F.col("source_size")), lambda at: (at < F.col("words")) & (F.col("size") > 0))
+    shard = F.transform(repeats, lambda at: F.size(F.filter("ends", lambda end: end <= at)))
+    return placed.select(
+        id_column, "source", "size", "source_size", "target", (passes * F.col("size") + partly).cast("long").alias("taken"), shard.alias("shards")
+    )

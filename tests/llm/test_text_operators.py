@@ -273,3 +273,25 @@ def test_tokens_decode_as_the_library_does(spark):
     for row, text in zip(found, texts):
         ids = whole.encode(text or "", add_special_tokens=False).ids
         assert (row.ids, row.decoded) == (ids, whole.decode(ids, skip_special_tokens=False))
+
+
+def test_small_sources_reach_their_targets_and_shards_their_quotas(spark):
+    # Ten sources of 20 words, and a large one: their targets are far below a full block.
+    texts = ["a b c d"] * 50 + [" ".join(WORDS)] * 40
+    rows = mixing.mix_sources(table(spark, texts, tuple(f"s{k % 10}" for k in range(50)) + ("z",) * 40), (1,), shards=4).collect()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.1 * own[0].target
+    words = Counter()
+    for r in rows:
+        assert len(r.shards) == -(-r.taken // r.size)
+        for shard in r.shards:
+            words[shard] += r.size
+    assert set(words) == {0, 1, 2, 3} and max(words.values()) - min(words.values()) <= 2 * len(WORDS)
+
+
+def test_junk_alone_in_a_small_source_is_rejected(spark):
+    prose = [" ".join(random.Random(k).choices(WORDS, k=100)) for k in range(400)]
+    junk = " ".join(f"{w}%%%" for w in WORDS[:90])
+    found = quality.quality_verdicts(table(spark, [*prose, junk, prose[0] + " end"], ("large",) * 400 + ("small", "tiny"))).collect()
+    assert [r.doc_id for r in found if not r.kept] == [400]
