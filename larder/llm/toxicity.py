@@ -22,7 +22,7 @@ from larder.llm import words as W
 FEATURES = 1 << 20
 BEGINNINGS = (4, 5, 6, 7, 8)  # bytes
 TOXIC_SAMPLE = 3000  # texts the classifier is fitted on, about
-UNLABELLED_SAMPLE = 6000
+UNLABELLED_SAMPLE = 9000
 LEAST_TEXTS = 3  # toxic texts that hold a feature, for it to be used
 RATIO = 20  # a feature is used if toxic texts hold it so many times as often as clean ones
 
@@ -64,15 +64,37 @@ def _frequencies(rows: list[np.ndarray]) -> np.ndarray:
     return held
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 600, rate: float = 0.05, penalty: float = 0.0002, ridge: float = 0.0002) -> ToxicityModel:
-    """Minimise the non-negative risk over sets of features; ``prior`` is the share of toxic text among the unlabelled."""
+def _shares(docs: DataFrame, text: str, useful: np.ndarray) -> np.ndarray:
+    """The share of all texts that hold each ``useful`` feature; every task adds up an array before anything is sent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held = W.WordHasher(BEGINNINGS), np.zeros(FEATURES, np.int64)
+        for batch in W.slices(batches, text):
+            kinds, first = _features(hasher, W.as_bytes(batch.column(text)))
+            kind, word = np.nonzero(useful[kinds])
+            row = np.searchsorted(first, word, "right") - 1
+            held += np.bincount(np.unique(row * FEATURES + kinds[kind, word]) % FEATURES, minlength=FEATURES)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], names=["feature", "n"])
+
+    shares = np.zeros(FEATURES)
+    for row in docs.select(text).mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
+        shares[row.feature] = row.n
+    return shares / max(1, docs.count())
+
+
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], among: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, penalty: float = 0.0002, ridge: float = 0.0002) -> ToxicityModel:
+    """Minimise the non-negative risk over sets of features; ``prior`` is the share of toxic text among the unlabelled.
+
+    ``among`` is the share of all texts that hold each feature, so which features are used does not depend on the sample.
+    """
     weights = np.zeros(FEATURES, np.float32)
     if not toxic or not unlabelled:
         return ToxicityModel(weights, -1.0)
-    common, among = _frequencies(toxic), _frequencies(unlabelled)
+    common = _frequencies(toxic)
     # Only features much more frequent in toxic text can speak for toxicity; how frequent they are in clean text
     # follows from the unlabelled texts less the toxic ones hidden there.
-    clean = np.maximum(among / len(unlabelled) - prior * common / len(toxic), 0) / (1 - prior)
+    clean = np.maximum(among - prior * common / len(toxic), 0) / (1 - prior)
     used = np.flatnonzero((common >= LEAST_TEXTS) & (common / len(toxic) > RATIO * (clean + 1 / len(unlabelled))))
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
@@ -113,8 +135,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     prior = labels.agg(F.avg(label)).first()[0] or 0.0
     toxic = _sampled(known.where(F.col(label) == 1), TOXIC_SAMPLE, text, key, np.ones(FEATURES, bool))
     # Features that are rare in toxic text are never used, so the larger sample leaves them behind.
-    unlabelled = _sampled(docs, UNLABELLED_SAMPLE, text, key, _frequencies(toxic) >= LEAST_TEXTS)
-    return train(toxic, unlabelled, min(max(prior, 1e-3), 0.9))
+    useful = _frequencies(toxic) >= LEAST_TEXTS
+    unlabelled = _sampled(docs, UNLABELLED_SAMPLE, text, key, useful)
+    return train(toxic, unlabelled, _shares(docs, text, useful), min(max(prior, 1e-3), 0.9))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
