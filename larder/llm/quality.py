@@ -31,7 +31,7 @@ SPREAD = {"length": 0.5, "word_length": 0.12, "symbols": 0.05, "capitals": 0.07,
 CORE = 0.75  # share of a group's rows that the estimate rests on
 STEPS = 4
 CUT = 33.1  # squared distance that one in 100,000 rows of a normal law with six statistics exceeds
-GROUP_ROWS = 200  # a group with fewer rows is judged with the rest of its language, or with all
+GROUP_ROWS = 200  # the rows of a smaller group are judged by all rows of its language, or by all there are
 
 
 def text_statistics(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,7 +136,11 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         sizes = passed.groupBy(f"_key{i}").count().where(F.col("count") >= GROUP_ROWS).select(f"_key{i}", F.lit(True).alias(f"_large{i}"))
         passed = passed.join(sizes, f"_key{i}", "left")
         group = F.when(F.col(f"_large{i}"), F.concat(F.lit(f"{i}"), f"_key{i}")).otherwise(group)
-    rows = materialise(passed.select(id_column, group.alias("group"), *SPREAD), "vectors")
+    # A row counts in its own group, and in the wider ones that smaller groups are judged by.
+    wider = F.explode(F.array(*(F.concat(F.lit(f"{i}"), f"_key{i}") for i in range(len(keys))), F.lit("all"))).alias("group")
+    passed = passed.withColumn("own", group)
+    rows = passed.select(id_column, "own", wider, *SPREAD).join(passed.select(F.col("own").alias("group")).distinct(), "group", "left_semi")
+    rows = materialise(rows, "vectors")
     # The first centre is the median of each statistic; its spread is that of the middle half.
     middle = rows.groupBy("group").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in SPREAD))
     width = [F.pow((F.col(n)[2] - F.col(n)[0]) / 1.35, 2) + s * s for n, s in SPREAD.items()]
@@ -144,7 +148,7 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     estimate = middle.select("group", F.array(*(F.col(n)[1] for n in SPREAD)).alias("centre"), F.array(*cells).alias("inverse"))
     for _ in range(STEPS):
         estimate = materialise(_fit(rows, estimate), "estimates")
-    judged = rows.join(estimate, "group").select(id_column, _distance().alias("distance"))
+    judged = rows.where("own = group").join(estimate, "group").select(id_column, _distance().alias("distance"))
     return counted.join(judged, id_column, "left").select(
         id_column, *COUNTS, "base_failed", "distance", F.coalesce(~F.col("base_failed") & (F.col("distance") <= CUT), F.lit(False)).alias("kept")
     )
