@@ -17,7 +17,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.session import stored
@@ -27,16 +27,17 @@ CURVE_BITS = 16  # per axis
 CURVE_SPAN = 8.0  # the curve tells points apart between minus and plus this; beyond, only boxes do
 
 
-def _curve_place(axes: Sequence[str]) -> Column:
-    """Place along the Z-order curve: the bits of all coordinates, interleaved."""
-    steps = [F.least(F.greatest(F.floor((F.col(a) + CURVE_SPAN) * (2**CURVE_BITS / (2 * CURVE_SPAN))), F.lit(0)), F.lit(2**CURVE_BITS - 1)) for a in axes]
-    bits = [F.shiftleft(F.shiftright(s, b).bitwiseAND(F.lit(1)), b * len(axes) + i) for i, s in enumerate(steps) for b in range(CURVE_BITS)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _with_curve_place(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add ``_place`` along the Z-order curve: the bits of all coordinates, interleaved."""
+    top = 2**CURVE_BITS
+    steps = {f"_step{i}": F.floor((F.least(F.greatest(a, F.lit(-CURVE_SPAN)), F.lit(CURVE_SPAN)) + CURVE_SPAN) * ((top - 1) / (2 * CURVE_SPAN))) for i, a in enumerate(axes)}
+    bits = [F.shiftleft(F.col(s).bitwiseAND(F.lit(1 << b)), b * (len(axes) - 1) + i) for i, s in enumerate(steps) for b in range(CURVE_BITS)]
+    return points.withColumns(steps).withColumn("_place", reduce(lambda a, b: a.bitwiseOR(b), bits)).drop(*steps)
 
 
 def _blocks(points: DataFrame, group: Sequence[str], key: str, axes: Sequence[str], name: str) -> DataFrame:
     """Pack points into blocks: the group, ``{name}_range``, ``{name}`` (the block), its box and its points."""
-    ranged = points.withColumn("_place", _curve_place(axes)).repartitionByRange(*group, "_place", key).withColumn(f"{name}_range", F.spark_partition_id())
+    ranged = _with_curve_place(points, axes).repartitionByRange(*group, "_place", key).withColumn(f"{name}_range", F.spark_partition_id())
     within = Window.partitionBy(*group, f"{name}_range").orderBy("_place", key)
     cut = ranged.withColumn("_cut", F.floor((F.row_number().over(within) - 1) / BLOCK))
     packed = cut.groupBy(*group, f"{name}_range", "_cut").agg(
