@@ -17,6 +17,8 @@ equal.  Neither loses anything.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def _words(line: Column) -> Column:
     """The words of a line; in scripts written without spaces, every letter counts as a word."""
-    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(UNSPACED)
-    parts = F.when(unspaced, F.split(line, f"{SPACE}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(line, SPACE))
-    return F.filter(parts, lambda word: word != "")
+    # All these scripts lie far up, which takes one comparison a letter to rule out.
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(r"[^\x00-\x{DFF}]") & line.rlike(UNSPACED)
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", line)
+    parts = F.when(unspaced, F.split(line, f"{SPACE}|(?<={UNSPACED})|(?={UNSPACED})")).otherwise(F.split(spaced, " "))
+    return F.array_remove(parts, "")
 
 
 def _halves(words: Column, size: Column) -> Column:
