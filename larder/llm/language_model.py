@@ -40,7 +40,7 @@ CONTEXT = 4
 WIDTH = 16
 NOISE = 8.0  # noise tokens for each real one
 ROUNDS = 4
-LEAST_BATCH, MOST_BATCH = 512, 8192  # tokens a step: a quarter of those seen so far, within these limits
+LEAST_BATCH, MOST_BATCH = 512, 1 << 14  # tokens a step: a quarter of those seen so far, within these limits
 RATE = 0.2
 END = 0  # stands for the end of a text among the hashed words
 
@@ -59,13 +59,11 @@ class Vocabulary(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """The vectors of the model; the first axis of ``inputs``, ``outputs`` and ``bias`` is the output's class."""
+    """The vectors of the model.  Those of outputs and classes end in a bias."""
 
-    inputs: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
+    inputs: np.ndarray  # one row per output
+    outputs: np.ndarray  # the same, by class and place in it
     classes: np.ndarray
-    class_bias: np.ndarray
     distances: np.ndarray
 
 
@@ -136,17 +134,27 @@ def _sequences(hashes: np.ndarray, group: np.ndarray, first: np.ndarray, vocabul
 
 def start_weights(seed: int = 0) -> Weights:
     """Small random vectors; the model then gives every token its overall frequency."""
-    rng = np.random.default_rng(seed)
-    draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+    inputs = np.random.default_rng(seed).normal(0, 0.1, (CLASSES * CLASS_SIZE, WIDTH)).astype(np.float32)
     zeros = lambda *shape: np.zeros(shape, np.float32)
-    return Weights(draw(CLASSES, CLASS_SIZE, WIDTH), zeros(CLASSES, CLASS_SIZE, WIDTH), zeros(CLASSES, CLASS_SIZE), zeros(CLASSES, WIDTH), zeros(CLASSES),
-                   np.ones((CONTEXT, WIDTH), np.float32))
+    return Weights(inputs, zeros(CLASSES, CLASS_SIZE, WIDTH + 1), zeros(CLASSES, WIDTH + 1), np.ones((CONTEXT, WIDTH), np.float32))
 
 
-def _predicted(weights: Weights, sequence: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The vector that the tokens before each place predict."""
-    inputs = weights.inputs.reshape(-1, WIDTH)
-    return sum(inputs[sequence[place - 1 - i]] * weights.distances[i] for i in range(CONTEXT))
+def _predicted(weights: Weights, sequence: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vector that the tokens before each place predict, and a one for the bias.
+
+    Also returns the input vectors of the stretch that the places look back
+    on, and where in it each place's context begins.
+    """
+    low = place[0] - CONTEXT
+    seen, begin = weights.inputs[sequence[low : place[-1]]], place - place[0]
+    vector = np.ones((len(place), WIDTH + 1), np.float32)
+    vector[:, :WIDTH] = sum(part * scale for part, scale in zip(_by_distance(seen), weights.distances))[begin]
+    return vector, seen, begin
+
+
+def _by_distance(stretch: np.ndarray) -> list[np.ndarray]:
+    """For each distance, nearest first, the rows of a stretch that far before each of its places."""
+    return [stretch[CONTEXT - 1 - i : len(stretch) - i] for i in range(CONTEXT)]
 
 
 def _members(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,31 +166,32 @@ def _members(classes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def log_probabilities(weights: Weights, mass: np.ndarray, sequence: np.ndarray, place: np.ndarray) -> np.ndarray:
     """The natural log-probability of the output at each place, normalised over all outputs."""
-    with np.errstate(divide="ignore"):
-        prior, class_prior = np.log(mass).astype(np.float32), np.log(mass.sum(1)).astype(np.float32)
     found = np.zeros(len(place))
 
-    def add(rows: np.ndarray, scores: np.ndarray, wanted: np.ndarray) -> None:
-        top = scores.max(1)
-        found[rows] += scores[np.arange(len(rows)), wanted] - top - np.log(np.exp(scores - top[:, None]).sum(1))
+    def share(x: np.ndarray, outputs: np.ndarray, mass: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Log of the wanted output's part in the mass, after each mass has been scaled by its score."""
+        scaled = np.exp(x @ outputs.T)
+        return np.log(scaled[np.arange(len(x)), wanted] * mass[wanted] / (scaled @ mass))
 
-    for begin in range(0, len(place), 1 << 16):
-        part = place[begin : begin + (1 << 16)]
-        vector = _predicted(weights, sequence, part)
+    inner_share = (mass / np.maximum(mass.sum(1, keepdims=True), 1)).astype(np.float32)
+    class_share = (mass.sum(1) / mass.sum()).astype(np.float32)
+    for begin in range(0, len(place), MOST_BATCH):
+        part = place[begin : begin + MOST_BATCH]
+        vector, _, _ = _predicted(weights, sequence, part)
         wanted, inner = np.divmod(sequence[part], CLASS_SIZE)
-        add(np.arange(begin, begin + len(part)), vector @ weights.classes.T + (weights.class_bias + class_prior), wanted)
+        found[begin : begin + MOST_BATCH] = share(vector, weights.classes, class_share, wanted)
         for c, rows in _members(wanted):
-            add(begin + rows, vector[rows] @ weights.outputs[c].T + (weights.bias[c] + prior[c]), inner[rows])
+            found[begin + rows] += share(vector[rows], weights.outputs[c], inner_share[c], inner[rows])
     return found
 
 
 class Learner:
     """Noise-contrastive steps with a rate that falls for each weight as its squared slopes add up (AdaGrad)."""
 
-    def __init__(self, weights: Weights, slopes: Weights, mass: np.ndarray):
-        self.weights, self.squared = (Weights(*(a.copy() for a in arrays)) for arrays in (weights, slopes))
-        self.noise = (mass / np.maximum(mass.sum(1, keepdims=True), 1e-300)).astype(np.float32)
-        self.class_noise = (mass.sum(1) / mass.sum()).astype(np.float32)
+    def __init__(self, weights: Weights, squared: Weights, mass: np.ndarray):
+        self.weights, self.squared = (Weights(*(a.copy() for a in arrays)) for arrays in (weights, squared))
+        self.noise = (NOISE * mass / np.maximum(mass.sum(1, keepdims=True), 1)).astype(np.float32)
+        self.class_noise = (NOISE * mass.sum(1) / mass.sum()).astype(np.float32)
         self.tokens = 0
 
     def read(self, sequence: np.ndarray, place: np.ndarray) -> None:
@@ -197,33 +206,34 @@ class Learner:
         """Move the weights towards telling the tokens at some places from noise."""
         w = self.weights
         slopes = Weights(*(np.zeros_like(a) for a in w))
-        vector = _predicted(w, sequence, place)
+        vector, seen, begin = _predicted(w, sequence, place)
         wanted, inner = np.divmod(sequence[place], CLASS_SIZE)
 
-        def told(x: np.ndarray, outputs: np.ndarray, bias: np.ndarray, noise: np.ndarray, real: np.ndarray) -> np.ndarray:
+        def told(x: np.ndarray, outputs: np.ndarray, noise: np.ndarray, real: np.ndarray) -> np.ndarray:
             """Slope of the log-likelihood that real tokens are called real and noise is called noise."""
-            chance = 1 / (1 + NOISE * np.exp(-np.clip(x @ outputs.T + bias, -30, 30)))
-            slope = -NOISE * noise * chance
-            at = np.arange(len(x)), real
-            slope[at] += 1 - chance[at]
+            with np.errstate(over="ignore"):  # an endless doubt makes a chance of 0
+                doubt = np.exp(x @ -outputs.T)
+            doubt *= NOISE
+            doubt += 1  # one over the chance to be called real
+            slope, at = -noise / doubt, (np.arange(len(x)), real)
+            slope[at] += 1 - 1 / doubt[at]
             return slope
 
-        slope = told(vector, w.classes, w.class_bias, self.class_noise, wanted)
-        slopes.classes[:], slopes.class_bias[:] = slope.T @ vector, slope.sum(0)
+        slope = told(vector, w.classes, self.class_noise, wanted)
+        slopes.classes[:] = slope.T @ vector
         back = slope @ w.classes
         for c, rows in _members(wanted):
             own = vector[rows]
-            slope = told(own, w.outputs[c], w.bias[c], self.noise[c], inner[rows])
-            slopes.outputs[c], slopes.bias[c] = slope.T @ own, slope.sum(0)
+            slope = told(own, w.outputs[c], self.noise[c], inner[rows])
+            slopes.outputs[c] = slope.T @ own
             back[rows] += slope @ w.outputs[c]
-        inputs = w.inputs.reshape(-1, WIDTH)
-        cells, values = [], []
-        for i in range(CONTEXT):
-            before = sequence[place - 1 - i]
-            slopes.distances[i] = (back * inputs[before]).sum(0)
-            cells.append(before[:, None] * WIDTH + np.arange(WIDTH))
-            values.append(back * w.distances[i])
-        slopes.inputs.reshape(-1)[:] = np.bincount(np.concatenate(cells).ravel(), np.concatenate(values).ravel(), inputs.size)
+        wide, spread = np.zeros((begin[-1] + 1, WIDTH), np.float32), np.zeros_like(seen)
+        wide[begin] = back[:, :WIDTH]
+        for slope, scale, before, part in zip(slopes.distances, w.distances, _by_distance(seen), _by_distance(spread)):
+            slope[:] = np.einsum("ij,ij->j", wide, before)
+            part += wide * scale
+        cells = sequence[place[0] - CONTEXT : place[-1], None] * WIDTH + np.arange(WIDTH)
+        slopes.inputs.ravel()[:] = np.bincount(cells.ravel(), spread.ravel(), w.inputs.size)
         for weight, slope, squared in zip(w, slopes, self.squared):
             slope /= len(place)
             squared += slope * slope
