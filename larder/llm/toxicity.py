@@ -65,7 +65,7 @@ def _frequencies(rows: list[np.ndarray]) -> np.ndarray:
 
 
 def _shares(docs: DataFrame, text: str, useful: np.ndarray) -> np.ndarray:
-    """The share of all texts that hold each ``useful`` feature; every task adds up an array before anything is sent."""
+    """The share of all texts that hold each ``useful`` feature, and 1 for the others; every task adds up an array before anything is sent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held = W.WordHasher(BEGINNINGS), np.zeros(FEATURES, np.int64)
@@ -77,10 +77,10 @@ def _shares(docs: DataFrame, text: str, useful: np.ndarray) -> np.ndarray:
         found = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], names=["feature", "n"])
 
-    shares = np.zeros(FEATURES)
-    for row in docs.select(text).mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
-        shares[row.feature] = row.n
-    return shares / max(1, docs.count())
+    found = docs.select(text).mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    shares = np.where(useful, 0.0, 1.0)
+    shares[found["feature"].to_numpy()] = found["n"].to_numpy() / max(1, docs.count())
+    return shares
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], among: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, penalty: float = 0.0002, ridge: float = 0.0002) -> ToxicityModel:
@@ -137,7 +137,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     # Features that are rare in toxic text are never used, so the larger sample leaves them behind.
     useful = _frequencies(toxic) >= LEAST_TEXTS
     unlabelled = _sampled(docs, UNLABELLED_SAMPLE, text, key, useful)
-    return train(toxic, unlabelled, _shares(docs, text, useful), min(max(prior, 1e-3), 0.9))
+    # What the sample holds half as often as toxic text, or more, is far from speaking for toxicity and needs no exact count.
+    candidates = useful & (_frequencies(toxic) * max(1, len(unlabelled)) > 2.0 * _frequencies(unlabelled) * len(toxic))
+    return train(toxic, unlabelled, _shares(docs, text, candidates), min(max(prior, 1e-3), 0.9))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
