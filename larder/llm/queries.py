@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,13 @@ def _crc(column: str) -> F.Column:
 
 
 def private_details_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with keyed surrogates in place of private details."""
+    """All documents with keyed surrogates in place of private details.
+
+    The key comes from SURROGATE_KEY; without it a random one is drawn, and
+    nobody can link the surrogates to the details later.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_private_details(docs, os.environ.get("SURROGATE_KEY", "change this key"))
+    return surrogates.replace_private_details(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

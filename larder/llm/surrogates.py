@@ -18,6 +18,11 @@ from larder.llm.staging import materialise
 #: Forms of address before a personal name: Latin script, then Cyrillic; of women, then of men.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Signora|Г-жа|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor|Signor|Г-н|Господин"
+#: Words that stand before a family name without being a first name.
+RANKS = (
+    "Dr|Doctor|Prof|Professor|President|Senator|Minister|Chancellor|Mayor|Judge|Justice|Sir|Lord|Lady|Dame|King|Queen|"
+    "Prince|Princess|Captain|Colonel|General|Sergeant|Officer|Father|Sister|Brother|Uncle|Aunt|The|And|But|When|If|As"
+)
 NAME = r"\p{Lu}\p{L}+"
 WORD = rf"(?<!\p{{L}}){NAME}"
 
@@ -37,6 +42,11 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 
+#: Attempts at a surrogate before giving up, and those after which numbers grow longer.
+ATTEMPTS, SAME_LENGTH = 40, 3
+#: Place of names that stand outside the details; they are replaced word by word.
+OUTSIDE = 2**31 - 1
+
 LATIN = ["ba", "co", "de", "fi", "ga", "lo", "mi", "na", "pe", "ri", "sa", "to", "ve", "zu", "hal", "ker"]
 CYRILLIC = ["ба", "во", "ге", "ди", "жа", "ло", "ми", "на", "пе", "ри", "са", "то", "ву", "зе", "кар", "лен"]
 
@@ -65,6 +75,7 @@ def _invented(kind: Column, value: Column, entity: Column, role: Column, attempt
     """The surrogate that a detail gets at its so-many-th attempt; ``value`` is one way it is written."""
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, role, entity, attempt.cast("string")), 256)
     more = F.substring(F.conv(F.substring(seed, 1, 12), 16, 10), F.lit(1), 2 * attempt)  # later attempts are longer
+    longer_number = F.substring(more, F.lit(1), F.greatest(F.lit(0), 2 * (attempt - SAME_LENGTH)))
     hexes = F.array_join(F.transform(F.split(value, ""), lambda c, at: F.substring(F.lit("0123456789abcdef"), 1 + _number(seed, at, 16), F.lit(1))), "")
     mark = F.regexp_extract(value, rf"^(A[KS]IA|{KEY_MARKS}|)", 1)
     token = F.concat(mark, _look_alike(F.substring(value, F.length(mark) + 1, F.length(value)), seed))
@@ -80,7 +91,7 @@ def _invented(kind: Column, value: Column, entity: Column, role: Column, attempt
     return (
         F.when(kind == "email", F.concat(_look_alike(F.substring_index(value, "@", 1), seed), more, F.lit("@"), host))
         .when(kind == "ip", octets)
-        .when(kind == "phone", F.concat(head, _look_alike(F.substring(value, F.length(head) + 1, F.length(value)), seed)))
+        .when(kind == "phone", F.concat(head, _look_alike(F.substring(value, F.length(head) + 1, F.length(value)), seed), longer_number))
         .when(kind == "card", _look_alike(value, seed))
         .when(kind == "person", F.when(value.rlike(r"\p{IsCyrillic}"), name(CYRILLIC, "ва", "в")).otherwise(name(LATIN, "na", "n")))
         .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), hexes).otherwise(token)
@@ -93,10 +104,14 @@ def _same(kind: Column, value: Column) -> Column:
 
 
 def _written_like(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of one mention: its separators between the digits, or all capitals."""
+    """The surrogate in the format of one mention: its separators between the digits, or all capitals.
+
+    Digits beyond those of the mention follow at its end.
+    """
     digits = F.regexp_replace(surrogate, "[^0-9]", "")
     nth = lambda at: F.length(F.regexp_replace(F.substring(value, F.lit(1), at + 1), "[^0-9]", ""))
     poured = F.array_join(F.transform(F.split(value, ""), lambda c, at: F.when(c.between("0", "9"), F.substring(digits, nth(at), F.lit(1))).otherwise(c)), "")
+    poured = F.concat(poured, F.substring(digits, F.length(F.regexp_replace(value, "[^0-9]", "")) + 1, F.length(digits)))
     shouted = (value == F.upper(value)) & (value != F.lower(value))
     return F.when(kind.isin("phone", "card"), poured).when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
@@ -105,7 +120,10 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every private detail in the texts: ``_key`` of the row, ``at`` (its place among the row's details), ``part``, ``kind``, ``role``, ``value``, ``entity``.
 
     A personal name is one detail per word, so that "Mrs Ada Lovelace" and
-    "Mrs Lovelace" stay one person; its title says the gender.
+    "Mrs Lovelace" stay one person; its title says the gender.  A name alone
+    after a title is a family name, unless the same text has it as a first name.
+    First names before a family name found in the text are details too, with
+    ``at`` set to ``OUTSIDE``.
     """
     found = docs.where(F.col(text).rlike(f"[@0-9]|{PATTERNS['secret']}|{PATTERNS['person']}")).select(
         "_key", F.posexplode(F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("at", "whole")
@@ -118,19 +136,43 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     role = F.when(F.col("kind") != "person", "").when(
         (F.col("part") < F.col("parts") - 1) | F.col("value").rlike(r"\p{IsCyrillic}"), F.col("gender")
     ).otherwise("family")
-    return found.select("_key", "at", "part", "kind", role.alias("role"), "value", _same(F.col("kind"), F.col("value")).alias("entity"))
+    found = found.select(
+        "_key", "at", "part", "kind", role.alias("role"), "value", _same(F.col("kind"), F.col("value")).alias("entity"),
+        "gender", (F.col("part") == F.col("parts") - 1).alias("last"),
+    )
+    found = materialise(found, "titled")
+    people = found.where("kind = 'person'")
+    families = people.where("last").groupBy("_key", F.col("entity").alias("family")).agg(F.min("gender").alias("role"))
+    untitled = _first_names(docs.where(F.col(text).rlike(PATTERNS["person"])), text).join(families, ["_key", "family"]).select(
+        "_key", F.lit(OUTSIDE).alias("at"), F.lit(0).alias("part"), F.lit("person").alias("kind"), "role", "value",
+        F.lower("value").alias("entity"), F.col("role").alias("gender"), F.lit(False).alias("last"),
+    ).distinct()
+    found = found.unionByName(untitled)
+    firsts = people.where("not last").unionByName(untitled).groupBy("_key", "entity").agg(F.min("role").alias("first_role"))
+    found = found.join(firsts.withColumn("kind", F.lit("person")), ["_key", "kind", "entity"], "left")
+    role = F.when((F.col("role") == "family") | (F.col("at") == OUTSIDE), F.coalesce("first_role", "role")).otherwise(F.col("role"))
+    return found.select("_key", "at", "part", "kind", role.alias("role"), "value", "entity")
+
+
+def _first_names(docs: DataFrame, text: str) -> DataFrame:
+    """Capitalised words inside sentences, each with the capitalised word after it: ``_key``, ``value``, ``family`` in small letters."""
+    pair = F.lit(rf"(?<=[\p{{Ll}},;] )(?!(?:{FEMALE_TITLES}|{MALE_TITLES}|{RANKS})\b)({NAME})(?= ({NAME}))")
+    first, family = F.regexp_extract_all(text, pair, F.lit(1)), F.regexp_extract_all(text, pair, F.lit(2))
+    pairs = docs.select("_key", F.explode(F.arrays_zip(first.alias("value"), family.alias("family"))).alias("pair"))
+    return pairs.select("_key", "pair.value", F.lower("pair.family").alias("family"))
 
 
 def choose_surrogates(found: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct detail: ``kind``, ``role``, ``entity``, ``surrogate``.
 
     Attempts that clash with another detail's surrogate, or with a detail that
-    occurs, are repeated until none does.
+    occurs, are repeated until none does.  Later attempts are longer, so that
+    short numbers find room even where most of their length are taken.
     """
     entities = materialise(found.groupBy("kind", "role", "entity").agg(F.max("value").alias("value")), "entities")  # small letters sort last
     real = entities.select("kind", F.col("entity").alias("taken")).distinct()
     state = entities.withColumn("attempt", F.lit(0))
-    while True:
+    for _ in range(ATTEMPTS):
         made = state.withColumn("surrogate", _invented(F.col("kind"), F.col("value"), F.col("entity"), F.col("role"), F.col("attempt"), key))
         made = made.withColumn("taken", _same(F.col("kind"), F.col("surrogate")))
         first = F.row_number().over(Window.partitionBy("kind", "taken").orderBy("attempt", "role", "entity"))
@@ -139,6 +181,7 @@ def choose_surrogates(found: DataFrame, key: str) -> DataFrame:
         if made.where("again").isEmpty():
             return made.select("kind", "role", "entity", "surrogate")
         state = made.withColumn("attempt", F.col("attempt") + F.col("again").cast("int")).drop("surrogate", "again")
+    raise ValueError(f"no free surrogate for some details after {ATTEMPTS} attempts; the first kind is {made.where('again').first()['kind']}")
 
 
 def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,7 +191,8 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     keep the separators of each mention, and phones their country.  What is
     written in capitals stays in capitals.  Names keep their script,
     and the gender that their title tells; a name found after a title is replaced
-    wherever else the same text has it.  Missing and clean texts stay as
+    wherever else the same text has it, and so is a first name that stands before it
+    inside a sentence.  People never named with a title stay.  Missing and clean texts stay as
     they are.  Repeated rows are treated alike.  A column already called
     ``n_replaced`` is replaced.
     """
@@ -158,7 +202,7 @@ def replace_private_details(docs: DataFrame, key: str, id_column: str = "doc_id"
     people = named.where("kind = 'person'").groupBy("_key", "entity").agg(F.min(F.struct("at", "part", "surrogate"))["surrogate"].alias("surrogate"))
     people = people.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_people"))
     named = named.withColumn("surrogate", _written_like(F.col("kind"), F.col("value"), F.col("surrogate")))
-    swaps = named.groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("at", "part", "surrogate"))).alias("_swaps"))
+    swaps = named.where(F.col("at") < OUTSIDE).groupBy("_key").agg(F.array_sort(F.collect_set(F.struct("at", "part", "surrogate"))).alias("_swaps"))
     details, gaps = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.split(text, ANY, -1)
 
     def rebuilt(detail: Column, at: Column) -> Column:

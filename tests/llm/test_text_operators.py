@@ -225,6 +225,24 @@ def test_untitled_names_and_marked_keys_are_replaced(spark):
     assert [k[:n] for k, n in zip(found, (4, 4, 3))] == ["AKIA", "ghp_", "sk-"]
 
 
+def test_one_person_keeps_one_name_with_and_without_titles(spark):
+    # The people are made up for this test.
+    texts = ["Mrs Ada Lovelace called. Mrs Ada left.", "We saw Mr Stone and Gareth Stone, not President Stone. Gareth left."]
+    ada, stone = (r.text for r in surrogates.replace_private_details(table(spark, texts), "key").orderBy("doc_id").collect())
+    first, family = ada.split(" ")[1:3]
+    assert ada == f"Mrs {first} {family} called. Mrs {first} left." and "Ada" not in ada and "Lovelace" not in ada
+    family, given = stone.split(" ")[3], stone.split(" ")[5]
+    assert stone == f"We saw Mr {family} and {given} {family}, not President {family}. {given} left."
+    assert not {"Stone", "Gareth"} & {family, given} and family != given
+
+
+def test_short_numbers_get_different_surrogates_though_most_are_taken(spark):
+    numbers = [f"+1 {k:04d}" for k in range(6000)]  # made-up numbers: six tenths of all of their length
+    found = [r.text for r in surrogates.replace_private_details(table(spark, numbers), "key").collect()]
+    assert len(set(found)) == len(numbers) and not set(found) & set(numbers)
+    assert all(text.startswith("+1 ") and text[3:].isdigit() for text in found)
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     rng, parts = random.Random(1), {"xx": ["ka", "lo", "mi"], "yy": ["schu", "ber", "ent"], "zz": ["да", "не", "по"]}
     word = lambda lang: "".join(rng.choices(parts[lang], k=3))
