@@ -50,7 +50,8 @@ def reads_from(df: DataFrame, target: str) -> bool:
     return False
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
@@ -71,7 +72,7 @@ def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None
     if reads_from(df, target):
         raise ValueError(f"refusing to overwrite {target!r}: it is also the source being read")
     spark = df.sparkSession
-    if _exists(spark, target):
+    if exists(spark, target):
         staged = fresh_path(spark, "replacement")
         df.write.parquet(staged)
         df = spark.read.schema(df.schema).parquet(staged)
