@@ -147,6 +147,7 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
         "_key", F.lit(OUTSIDE).alias("at"), F.lit(0).alias("part"), F.lit("person").alias("kind"), "role", "value",
         F.lower("value").alias("entity"), F.col("role").alias("gender"), F.lit(False).alias("last"),
     ).distinct()
+    untitled = materialise(untitled, "untitled")
     found = found.unionByName(untitled)
     firsts = people.where("not last").unionByName(untitled).groupBy("_key", "entity").agg(F.min("role").alias("first_role"))
     found = found.join(firsts.withColumn("kind", F.lit("person")), ["_key", "kind", "entity"], "left")
