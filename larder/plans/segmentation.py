@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import all_present, finite
 from larder.operators import clustering
-from larder.operators.features import NUTRIENTS, FeatureStats, fit_scaler, standardize, z_score
+from larder.operators.features import NUTRIENTS, FeatureStats, assemble, fit_scaler, standardize, z_score
 from larder.operators.prepare import drop_incomplete, preview
 from larder.functions.vectors import nearest_centre
 from larder.sources.tables import overwrite, reads_from
@@ -53,9 +53,10 @@ class Features:
 def build_features(raw: DataFrame, cols: Sequence[str] = NUTRIENTS, key: str = "id") -> Features:
     """Drop rows missing any column, fit mean and sample deviation, standardise.
 
-    Fails (before anything is written) on an empty result or an infinite
-    feature value.
+    Fails (before anything is written) on an empty result, an infinite
+    feature value, or a feature column that isn't numeric, which it names.
     """
+    assemble(raw, cols)
     kept = drop_incomplete(raw)
     stats = fit_scaler(kept, cols)
     rows = kept.select(F.col(key).alias("id"), *[F.col(c) for c in cols], standardize(stats))

@@ -68,10 +68,12 @@ def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None
 
     Rows that replace an existing table are computed in full below the
     checkpoint folder first, so a job that fails leaves the old table alone.
+    If the last step fails, when the old table may be gone, the error names
+    the folder where the new rows are whole.
     """
     if reads_from(df, target):
         raise ValueError(f"refusing to overwrite {target!r}: it is also the source being read")
-    spark = df.sparkSession
+    spark, staged = df.sparkSession, None
     if exists(spark, target):
         staged = fresh_path(spark, "replacement")
         df.write.parquet(staged)
@@ -83,7 +85,12 @@ def overwrite(df: DataFrame, target: str, distribute_by: str | list[str] | None
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by is not None:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.save(target)
+    try:
+        writer.save(target)
+    except Exception as error:
+        if staged is None:
+            raise
+        raise OSError(f"replacing {target!r} failed; its new rows are whole in {staged!r}") from error
 
 
 def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import products, samples
+from larder.plans.segmentation import build_features
 from larder.sources import export_csv, tables
 
 
@@ -32,6 +33,21 @@ def test_failed_write_leaves_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 7
 
 
+def test_failed_last_step_names_the_whole_new_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    tables.overwrite(spark.range(100), path)
+    lists = spark.range(7).select(F.array("id").alias("ids"))  # CSV files can't hold lists
+    with pytest.raises(OSError, match="whole in") as failed:
+        tables.overwrite(lists, path, fmt="csv")
+    assert spark.read.parquet(str(failed.value).split("'")[-2]).count() == 7
+
+
+def test_text_features_are_refused_by_name(spark):
+    raw = spark.createDataFrame([(1, "n/a", 1.0), (2, "250", 2.0)], "id BIGINT, energy STRING, fat DOUBLE")  # made up
+    with pytest.raises(TypeError, match="energy"):
+        build_features(raw, ["energy", "fat"])
+
+
 def test_long_quoted_fields_are_counted_and_parsed(spark):
     long = "x," * 50_000 + '""quoted""'
     lines = [("f", 1, "a,b,c"), ("f", 2, f'1,"{long}",3'), ("f", 3, '"open,' + "y" * 100_000)]
