@@ -305,8 +305,8 @@ def approx_nutrient_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct product codes and brand strings (HyperLogLog++)."""
-    df = _products(spark, tables_dir)
-    # 0.4% relative standard deviation puts the 2% bound at five deviations.
-    return df.agg(F.approx_count_distinct("code", 0.004).cast("bigint").alias("codes"),
-                  F.approx_count_distinct("brands", 0.004).cast("bigint").alias("brands"))
+    """Estimated distinct product codes and brand strings (HyperLogLog sketches)."""
+    # 2^16 registers: 0.4% relative standard deviation puts the 2% bound at five deviations.
+    # Sketches skip empty text, so they take hashes.
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), 16))
+    return _products(spark, tables_dir).agg(distinct("code").alias("codes"), distinct("brands").alias("brands"))
