@@ -37,6 +37,25 @@ def test_nearest_equals_all_pairs(spark, monkeypatch, block):
     assert all(math.isclose(r.distance, sum((a - b) ** 2 for a, b in zip(own[r.id], places[r.match])), abs_tol=1e-9) for r in found)
 
 
+def test_comparisons_are_dealt_to_many_tasks(spark, monkeypatch):
+    def pairs_of_task(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        pairs = [block for batch in batches for block in batch.column(0).to_pylist()]
+        task = TaskContext.get().taskAttemptId()
+        yield pa.RecordBatch.from_pydict({"id": [task] * len(pairs), "match": [len(pairs)] * len(pairs), "distance": [1e9] * len(pairs), "q": pairs})
+
+    monkeypatch.setattr(neighbours, "BLOCK", 4)
+    monkeypatch.setattr(neighbours, "PAIRS_IN_TASK", 50, raising=False)
+    monkeypatch.setattr(neighbours, "_closest", pairs_of_task)
+    rng = random.Random(5)
+    rows = [(k, "hot", *(rng.gauss(0, 1) for _ in range(3))) for k in range(400)]
+    points = spark.createDataFrame(rows, "id long, g string, x double, y double, z double")
+    tasks = neighbours.nearest_in_group(points, points, ["g"], ["x", "y", "z"]).collect()
+    assert max(t.match for t in tasks) < sum(t.match for t in tasks) / 4
+
+
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
 def test_better_products_equal_all_pairs(spark, request, tables):
     folder = request.getfixturevalue(tables)
