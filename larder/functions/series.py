@@ -55,6 +55,15 @@ def series_key(metric: str = "metric", labels: str = "labels", namespace: str =
         F.col(container).alias("container"), label_entries(labels).alias("entries"))
 
 
+def series_id(key: Column) -> Column:
+    """Two hashes of 64 bits that stand for a ``series_key`` value where rows must be narrow.
+
+    Two of ten million series get the same id with a chance of about 1 in 10^25.
+    """
+    missing = [key[part].isNull() for part in ("metric", *COLUMN_LABELS, "entries")]  # a hash skips NULLs
+    return F.struct(F.xxhash64(key, *missing).alias("a"), F.xxhash64(F.lit(1), key, *missing).alias("b"))
+
+
 def entry_of(key: Column, name: str) -> Column:
     """The value of one label of a ``series_key`` value; NULL if the series lacks it."""
     return F.get(F.filter(key["entries"], lambda e: e["key"] == F.lit(name)), F.lit(0))["value"]

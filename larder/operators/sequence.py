@@ -54,7 +54,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts_us: str = "ts_us",
     w = Window.partitionBy(*part).orderBy(ts_us)
     local = data.select("*", *[F.lag(c).over(w).alias(f"_l_{c}") for c in cols])
 
-    tails = data.groupBy(*part).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_tail"))
+    # Maxima of single columns are kept in place; a maximum of structs would sort every row first.
+    at = F.coalesce(F.col(ts_us), F.lit(-2**63))
+    tails = data.groupBy(*part).agg(F.max(ts_us).alias(ts_us), *[F.max_by(c, at).alias(c) for c in values]).select(
+        *part, F.struct(*cols).alias("_tail"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = tails.select(*[F.col(c).alias(f"_c_{c}") for c in part], F.lag("_tail").over(wb).alias("_carry"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from larder.functions.series import series_id, series_key
 from larder.functions.timegrid import SECOND_US, to_micros
 from larder.operators import samples as S
 from larder.session import fresh_path
@@ -37,3 +38,28 @@ def test_cpu_rate_holds_few_windows(spark):
     query = streaming.cpu_rate(streaming.sample_source(spark, folder), out, checkpoint, START, START + 3600 * SECOND_US)
     query.awaitTermination()
     assert 1 <= max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 5
+
+
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+def grouped_by_labels(plan):
+    """Whether rows of single samples are shuffled with all labels of their series."""
+    return any("series" in line for line in plan.splitlines() if "hashpartitioning" in line and "_bucket" in line)
+
+
+def test_gap_report_holds_no_labels_per_sample(spark):
+    samples = made_up_samples(spark, S.MEMORY, 800).where("value not between 300 and 303")
+    gaps = S.scrape_gaps(S.keyed(samples.union(samples), valid_only=False))
+    plan = plan_of(gaps)
+    assert not grouped_by_labels(plan) and "SortAggregate" not in plan
+    assert [(r.series.pod, r.missed) for r in gaps.collect()] == [("p", 4)]
+
+
+def test_series_with_missing_labels_stay_apart(spark):
+    rows = [("m", a, b, "c", labels) for a, b in (("x", None), (None, "x"), (None, None)) for labels in (None, {}, {"k": "x"})]
+    series = spark.createDataFrame(rows, "metric STRING, namespace STRING, pod STRING, container STRING, labels MAP<STRING,STRING>")
+    assert series.select(series_id(series_key())).distinct().count() == len(rows)
