@@ -63,3 +63,13 @@ def test_series_with_missing_labels_stay_apart(spark):
     rows = [("m", a, b, "c", labels) for a, b in (("x", None), (None, "x"), (None, None)) for labels in (None, {}, {"k": "x"})]
     series = spark.createDataFrame(rows, "metric STRING, namespace STRING, pod STRING, container STRING, labels MAP<STRING,STRING>")
     assert series.select(series_id(series_key())).distinct().count() == len(rows)
+
+
+def test_daily_usage_holds_no_labels_per_sample(spark):
+    cpu, memory = (made_up_samples(spark, metric, 361) for metric in (S.CPU, S.MEMORY))
+    usage = S.daily_usage(S.keyed(cpu.union(memory).union(cpu)))
+    plan = plan_of(usage)
+    assert not grouped_by_labels(plan) and "SortAggregate" not in plan
+    (day,) = usage.collect()
+    assert (day.pods, day.cpu_hours) == (1, 0.1)
+    assert abs(day.memory_gib_hours * 2**30 * 3600 - 10 * sum(range(360))) < 1e-6
