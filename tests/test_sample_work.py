@@ -73,3 +73,22 @@ def test_daily_usage_holds_no_labels_per_sample(spark):
     (day,) = usage.collect()
     assert (day.pods, day.cpu_hours) == (1, 0.1)
     assert abs(day.memory_gib_hours * 2**30 * 3600 - 10 * sum(range(360))) < 1e-6
+
+
+def test_ingest_holds_labels_once_for_many_samples(spark):
+    folder, clean, late, checkpoint = (fresh_path(spark, name) for name in ("landed", "clean", "late", "checkpoint"))
+    samples = made_up_samples(spark, S.MEMORY, 60)
+    later = "timestamp_micros({} + {}) {}"
+    beat = samples.where("value = 0").selectExpr(
+        "string(null) metric", "namespace", "pod", "container", "labels", later.format(START, 7200 * SECOND_US, "ts"), "value",
+        later.format(START, 7200 * SECOND_US, "received_at"))
+    held = []
+    for part in (samples.union(samples.selectExpr(*samples.columns[:6], "value + value % 2", "received_at")), beat, beat):
+        part.write.mode("append").parquet(folder)
+        for query in streaming.ingest(streaming.sample_source(spark, folder), clean, late, checkpoint):
+            query.awaitTermination()
+            held += [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert 1 <= max(held) <= 4
+    stored = spark.read.parquet(clean)
+    assert sorted(r.value for r in stored.collect()) == sorted(float(k + k % 2) for k in range(60))
+    assert stored.select("ts").distinct().count() == 60
