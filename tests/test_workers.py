@@ -14,7 +14,7 @@ from larder.operators import neighbours
 
 def test_functions_run_where_the_package_is_missing(tmp_path):
     point = pa.array([[{"id": 1, "x": 0.0}]])
-    batch = pa.RecordBatch.from_arrays([point, pa.array([[{"id": 2, "x": 3.0}]])], names=["q", "c"])
+    batch = pa.RecordBatch.from_arrays([pa.array([5]), point, pa.array([[{"id": 2, "x": 3.0}]])], names=["q", "q_points", "c_points"])
     sent = base64.b64encode(cloudpickle.dumps((neighbours._closest, batch))).decode()
     code = (
         "import base64, importlib.util, pickle, sys\n"
@@ -23,4 +23,4 @@ def test_functions_run_where_the_package_is_missing(tmp_path):
         "print([b.to_pylist() for b in work([batch])])\n"
     )
     done = subprocess.run([sys.executable, "-I", "-c", code], input=sent, cwd=tmp_path, capture_output=True, text=True, check=False)
-    assert done.stdout.strip() == "[[{'id': 1, 'match': 2, 'distance': 9.0}]]", done.stderr
+    assert done.stdout.strip() == "[[{'id': 1, 'match': 2, 'distance': 9.0, 'q': 5}]]", done.stderr
