@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from larder.functions.series import series_id, series_key
 from larder.functions.timegrid import SECOND_US, to_micros
 from larder.operators import samples as S
@@ -92,3 +94,17 @@ def test_ingest_holds_labels_once_for_many_samples(spark):
     stored = spark.read.parquet(clean)
     assert sorted(r.value for r in stored.collect()) == sorted(float(k + k % 2) for k in range(60))
     assert stored.select("ts").distinct().count() == 60
+
+
+def test_gap_alerts_call_no_function_per_series(spark):
+    folder, out, checkpoint = (fresh_path(spark, name) for name in ("landed", "gaps", "checkpoint"))
+    samples = made_up_samples(spark, S.MEMORY, 300).where("value not between 20 and 23 and value not between 148 and 152")
+    beat = samples.where("value = 0").withColumn("metric", F.lit(None).cast("string")).withColumns(
+        {c: F.timestamp_micros(F.lit(START + 7200 * SECOND_US)) for c in ("ts", "received_at")})
+    for part in (samples.where("value < 150"), samples.where("value > 150 or value = 3"), beat):
+        part.write.mode("append").parquet(folder)
+        query = streaming.scrape_gaps(streaming.sample_source(spark, folder), out, checkpoint)
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    found = spark.read.parquet(out).select(F.unix_micros("gap_start").alias("start"), "missed").collect()
+    assert sorted(((r.start - START) // SECOND_US, r.missed) for r in found) == [(191, 4), (1471, 5)]
