@@ -42,9 +42,9 @@ def test_cpu_rate_holds_few_windows(spark):
     assert 1 <= max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= 5
 
 
-def plan_of(df):
+def plan_of(df, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
-        df.explain()
+        df.explain(mode=mode)
     return plan.getvalue()
 
 
@@ -108,3 +108,13 @@ def test_gap_alerts_call_no_function_per_series(spark):
         assert not any(p["stateOperators"] for p in query.recentProgress)
     found = spark.read.parquet(out).select(F.unix_micros("gap_start").alias("start"), "missed").collect()
     assert sorted(((r.start - START) // SECOND_US, r.missed) for r in found) == [(191, 4), (1471, 5)]
+
+
+def test_samples_of_a_window_are_sorted_once(spark):
+    samples = spark.range(50).selectExpr("id % 2 AS series", f"struct(id * {5 * SECOND_US} AS ts_us, double(id * id) AS value) AS s")
+    windows = samples.groupBy("series").agg(F.collect_set("s").alias("samples"))
+    increases = streaming._with_increases(windows, "samples", 30 * SECOND_US)
+    optimized = plan_of(increases, "extended").partition("== Optimized Logical Plan ==")[2].partition("== Physical Plan ==")[0]
+    assert optimized.count("sort_array(") == 1
+    found = {r.series: [(i.ts_us // SECOND_US, i.inc, i.secs) for i in r.samples] for r in increases.collect()}
+    assert found == {k: [(5 * n, float(n * n - (n - 2) ** 2), 10.0) for n in range(k + 2, 50, 2)] for k in (0, 1)}
